@@ -44,6 +44,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     Parquet row group, say) would decode on one core, so its rows are dealt
     round-robin across the cores first.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
