@@ -72,8 +72,15 @@ def _close(a, b, tol: float) -> bool:
 def assert_same_rows(got: list[tuple], want: list[tuple], tolerances: dict[int, float] | None = None, label: str = ""):
     """Multiset equality; column ``i`` may differ by ``tolerances[i]``."""
     tolerances = tolerances or {}
-    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_sort_key)
-    w = sorted((tuple(_norm(v) for v in r) for r in want), key=_sort_key)
+    loose = {i for i, t in tolerances.items() if t > 1e-6}
+
+    def key(row):
+        exact = [v for i, v in enumerate(row) if i not in loose]
+        rest = [v for i, v in enumerate(row) if i in loose]
+        return _sort_key(tuple(exact) + tuple(rest))
+
+    g = sorted((tuple(_norm(v) for v in r) for r in got), key=key)
+    w = sorted((tuple(_norm(v) for v in r) for r in want), key=key)
     assert len(g) == len(w), f"{label}: {len(g)} rows, expected {len(w)}"
     bad = []
     for a, b in zip(g, w):
