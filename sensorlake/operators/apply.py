@@ -99,7 +99,17 @@ def pandas_window_function(fn: Callable[[pd.DataFrame], pd.DataFrame]) -> Window
 def apply_to_windows(readings: DataFrame, fn: WindowFunction, schema: str, seconds: int = 60) -> DataFrame:
     """Batch: ``fn`` over the readings of every (id, window) with a reading."""
     windowed = add_window(readings.filter(F.col("event_time").isNotNull()), seconds).select(*WINDOW_COLUMNS)
-    return windowed.groupBy("id", "window_start", "window_end").applyInArrow(fn, schema)
+    keys = ["id", "window_start", "window_end"]
+    return windowed.repartition(python_partitions(readings), *keys).groupBy(*keys).applyInArrow(fn, schema)
+
+
+def python_partitions(df: DataFrame) -> int:
+    """Partitions for a Python stage: the configured shuffle width, never
+    fewer than the cluster's cores. A fixed count keeps adaptive execution
+    from coalescing a small but CPU-heavy stage onto one Python worker."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def collect_windows(readings: DataFrame, seconds: int = 60) -> DataFrame:

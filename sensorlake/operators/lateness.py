@@ -9,7 +9,9 @@ open.
 
 The running maximum is computed in two levels so no task sees more than one
 arrival bucket: a per-bucket maximum, a prefix maximum over the (small)
-bucket table, then a running maximum inside each bucket.
+bucket table, then a running maximum inside each bucket. The bucket table is
+joined back plainly: adaptive execution sees its real size at run time and
+broadcasts it when small, without computing it twice.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.timefmt import floor_to
-from sensorlake.operators.enrich import broadcast_if_small
 from sensorlake.operators.windows import add_window, duration
 from sensorlake.sources.topic import dedupe_entries
 
@@ -49,7 +50,7 @@ def mark_late(
     arrival = Window.partitionBy("_bucket").orderBy("broker_ts", "kafka_partition", "kafka_offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    marked = base.join(broadcast_if_small(prefix), on="_bucket", how="left").withColumn(
+    marked = base.join(prefix, on="_bucket", how="left").withColumn(
         "prior_max", F.greatest(F.col("_before"), F.max("event_time").over(arrival))
     )
     for d in delays:

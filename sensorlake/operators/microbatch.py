@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.rounding import half_up_2
 from sensorlake.functions.timefmt import floor_to
-from sensorlake.operators.enrich import broadcast_if_small
 from sensorlake.operators.windows import add_window, exact_median
 from sensorlake.sources.topic import dedupe_entries
 
@@ -63,7 +62,7 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
         .withColumn("_first_end", F.min("_batch_min_end").over(Window.partitionBy()))
     )
 
-    marked = base.join(broadcast_if_small(batches.select("batch_start", "watermark_before")), on="batch_start").withColumn(
+    marked = base.join(batches.select("batch_start", "watermark_before"), on="batch_start").withColumn(
         "_dropped", F.coalesce(F.col("window_end") <= F.col("watermark_before"), F.lit(False))
     )
     dropped = marked.groupBy("batch_start").agg(F.count(F.when(F.col("_dropped"), F.lit(1))).alias("rows_dropped"))

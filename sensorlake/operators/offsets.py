@@ -2,8 +2,9 @@
 
 A group's position in a partition is the offset of its latest commit
 (greatest ``committed_at``, ties broken by the greater offset); rewinds
-count. The commit log is small next to the topic, so per-group tables are
-broadcast to the topic scan after a size check.
+count. The commit log is small next to the topic; joins of the topic to
+per-group tables are left to adaptive execution, which broadcasts a side
+whose shuffle output is small at run time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.enrich import broadcast_if_small
 from sensorlake.operators.sequences import range_bucket
 
 # Offsets per range bucket when counting entries after a position.
@@ -68,15 +68,14 @@ def lag_report(commits: DataFrame, entries: DataFrame, bucket_width: int = OFFSE
     )
     end = per_bucket.groupBy("kafka_partition").agg((F.max("_max") + F.lit(1)).alias("end_offset"))
 
-    pos_small = broadcast_if_small(pos)
     above = (
-        per_bucket.join(pos_small.select("group_id", "kafka_partition", F.col("_b").alias("_pb")), on="kafka_partition")
+        per_bucket.join(pos.select("group_id", "kafka_partition", F.col("_b").alias("_pb")), on="kafka_partition")
         .filter(F.col("_b") > F.col("_pb"))
         .groupBy("group_id", "kafka_partition")
         .agg(F.sum("_n").alias("_above"))
     )
     inside = (
-        offsets.join(pos_small.select("group_id", "kafka_partition", "_b", "committed_offset"), on=["kafka_partition", "_b"])
+        offsets.join(pos.select("group_id", "kafka_partition", "_b", "committed_offset"), on=["kafka_partition", "_b"])
         .filter(F.col("kafka_offset") >= F.col("committed_offset"))
         .groupBy("group_id", "kafka_partition")
         .agg(F.count_distinct("kafka_offset").alias("_inside"))
@@ -107,7 +106,7 @@ def pending_entries(commits: DataFrame, entries: DataFrame, group_id: str) -> Da
     )
     return (
         entries.select("kafka_partition", "kafka_offset", "broker_ts")
-        .join(broadcast_if_small(pos), on="kafka_partition")
+        .join(pos, on="kafka_partition")
         .filter(F.col("kafka_offset") >= F.col("_from"))
         .dropDuplicates(["kafka_partition", "kafka_offset"])
         .select("kafka_partition", "kafka_offset", "broker_ts")
