@@ -4,7 +4,8 @@ One entry point, :func:`start`, takes the profile, the topic source, the
 watermark delay and the window size. The plan per micro-batch:
 
 decode payloads -> quarantine rejects (own query, own folder)
--> watermark on event time -> drop copies of an entry within the watermark
+-> watermark on event time -> drop copies of an entry (state kept until its
+   window closes)
 -> tumbling windows per id (append mode: each window is emitted once, when
    the watermark passes its end; readings of closed windows are dropped and
    counted by Spark as ``numRowsDroppedByWatermark``)
@@ -99,9 +100,15 @@ def window_stream(entries: DataFrame, prof: Profile, delay_seconds: int, window_
         F.col("reason").isNull(),
         [*ENTRY_KEY, "broker_ts", "id", "event_time", "temperature", "humidity"],
     )
-    watermarked = readings.withWatermark("event_time", duration(delay_seconds)).dropDuplicatesWithinWatermark(ENTRY_KEY)
-    w = F.window(F.col("event_time"), duration(window_seconds))
-    return watermarked.groupBy(F.col("id"), w.alias("w")).agg(*window_aggregates()).select(
+    windowed = readings.withWatermark("event_time", duration(delay_seconds)).withColumn(
+        "w", F.window(F.col("event_time"), duration(window_seconds))
+    )
+    # Copies of an entry share its window. Keying the dedupe on the window
+    # makes its state expire, and a copy count as late, exactly when the
+    # window closes, so a reading behind the watermark still counts while
+    # its window is open.
+    distinct = windowed.dropDuplicates([*ENTRY_KEY, "w"])
+    return distinct.groupBy(F.col("id"), F.col("w")).agg(*window_aggregates()).select(
         "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "avg_temperature", "median_humidity"
     )
 
