@@ -6,13 +6,11 @@
   quantile sketches for groups too large for exact medians.
 * ``daily_type_summary``: per type and UTC day over archive and topic.
 * ``window_value_lists``: sorted value lists per window.
-* ``window_apply``: a caller's pandas function over each window's readings.
+* ``window_apply``: a caller's function over each window's readings.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +103,8 @@ def daily_summary(archive: DataFrame, entries: DataFrame) -> DataFrame:
     count. The day groups are coarse, so aggregation relies on map-side
     partial aggregates, never on collecting a day's readings.
     """
-    topic = dedupe_entries(parsed_readings(entries, LENIENT)).select(*READING_FIELDS)
+    parsed = parsed_readings(entries, LENIENT, ["kafka_partition", "kafka_offset", *READING_FIELDS])
+    topic = dedupe_entries(parsed).select(*READING_FIELDS)
     readings = archive.select(*READING_FIELDS).unionByName(topic).filter(F.col("event_time").isNotNull())
     return readings.groupBy(F.col("id"), utc_day(F.col("event_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("reading_count"),
@@ -138,5 +137,4 @@ __all__ = [
     "daily_type_summary",
     "window_value_lists",
     "window_apply",
-    "posixpath",
 ]

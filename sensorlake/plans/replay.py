@@ -18,7 +18,7 @@ from sensorlake.plans.results import publish, topic_window_stats
 from sensorlake.profiles import LOOKUP, SNAPSHOT, Profile
 from sensorlake.session import output_dir
 from sensorlake.sources import sinks, tables
-from sensorlake.sources.topic import parsed_readings, quarantine
+from sensorlake.sources.topic import WINDOW_INPUT, parsed_readings, quarantine
 
 
 @dataclass
@@ -30,7 +30,7 @@ class ReplayOutput:
 
 def replay_results(entries: DataFrame, dimension: DataFrame, profile: Profile, window_seconds: int | None = None) -> DataFrame:
     seconds = window_seconds or profile.window_seconds
-    stats = topic_window_stats(parsed_readings(entries, profile.rules), seconds)
+    stats = topic_window_stats(parsed_readings(entries, profile.rules, WINDOW_INPUT), seconds)
     return publish(stats, dimension, profile)
 
 

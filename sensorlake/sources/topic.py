@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from sensorlake.functions.payload import LENIENT, STRICT, PayloadRules, decode_payload
 
 ENTRY_KEY = ["kafka_partition", "kafka_offset"]
+# Columns of a window statistic's input: entry key and reading.
+WINDOW_INPUT = ["kafka_partition", "kafka_offset", "id", "event_time", "temperature", "humidity"]
 READING_COLUMNS = [
     "kafka_partition",
     "kafka_offset",
@@ -52,7 +54,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def decode_entries(entries: DataFrame, profile: str | PayloadRules, keep_text: bool = False) -> DataFrame:
+def decode_entries(
+    entries: DataFrame,
+    profile: str | PayloadRules,
+    keep_text: bool = False,
+    keep: Sequence[str] = ("kafka_partition", "kafka_offset", "broker_ts"),
+) -> DataFrame:
     """Decode every entry (copies not yet removed).
 
     Output: partition, offset, broker_ts, the reading columns and ``reason``;
@@ -60,7 +67,7 @@ def decode_entries(entries: DataFrame, profile: str | PayloadRules, keep_text: b
     rejected entries that are valid UTF-8).
     """
     rules = rules_for(profile)
-    keep = ["kafka_partition", "kafka_offset", "broker_ts"] + (["msg_value"] if keep_text else [])
+    keep = list(keep) + (["msg_value"] if keep_text else [])
     decoded = decode_payload(spread_small_input(entries), rules, keep=keep)
     if not keep_text:
         return decoded
@@ -96,10 +103,15 @@ def dedupe_entries(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     return df.dropDuplicates(ENTRY_KEY)
 
 
-def parsed_readings(entries: DataFrame, profile: str | PayloadRules) -> DataFrame:
-    """Accepted readings of the topic, copies not yet removed."""
-    decoded = decode_entries(entries, profile)
-    return rows_where(decoded, F.col("reason").isNull(), READING_COLUMNS)
+def parsed_readings(entries: DataFrame, profile: str | PayloadRules, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
+    """Accepted readings of the topic, copies not yet removed.
+
+    ``columns`` names the output columns; naming only what a job needs keeps
+    unused entry columns out of the scan.
+    """
+    entry_columns = [c for c in ("kafka_partition", "kafka_offset", "broker_ts") if c in columns]
+    decoded = decode_entries(entries, profile, keep=entry_columns)
+    return rows_where(decoded, F.col("reason").isNull(), list(columns))
 
 
 def topic_readings(entries: DataFrame, profile: str | PayloadRules) -> DataFrame:
@@ -110,7 +122,7 @@ def topic_readings(entries: DataFrame, profile: str | PayloadRules) -> DataFrame
 def quarantine(entries: DataFrame, profile: str | PayloadRules) -> DataFrame:
     """Rejected entries of one profile with the first reason that applies."""
     rules = rules_for(profile)
-    decoded = decode_entries(entries, rules, keep_text=True)
+    decoded = decode_entries(entries, rules, keep_text=True, keep=ENTRY_KEY)
     rejected = rows_where(decoded, F.col("reason").isNotNull(), ENTRY_KEY + ["reason", "msg_text"])
     return dedupe_entries(rejected).select(
         F.lit(rules.name).alias("profile"),
