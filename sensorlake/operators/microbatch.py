@@ -47,7 +47,7 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
     half up to two decimals).
     """
     with_batch = add_window(readings, window_seconds).withColumn("batch_start", floor_to(F.col("broker_ts"), batch_seconds))
-    base = dedupe_entries(with_batch, cluster_by=["batch_start"])
+    base = dedupe_entries(with_batch)
 
     per_batch = base.groupBy("batch_start").agg(
         F.max("event_time").alias("_batch_max"),

@@ -40,6 +40,11 @@ def kafka_sink_options(bootstrap_servers: str, topic: str, checkpoint: str) -> d
     }
 
 
+def write_kafka(records: DataFrame, options: dict[str, str]) -> None:
+    """Publish ``key``/``value`` rows to Kafka (at least once)."""
+    records.write.format("kafka").options(**options).save()
+
+
 def to_kafka_records(df: DataFrame, value: Column) -> DataFrame:
     """Shape rows for the Kafka sink: a null key and a string value."""
     return df.select(F.lit(None).cast("binary").alias("key"), value.cast("string").alias("value"))

@@ -135,8 +135,14 @@ def start(
     delay_seconds: int | None = None,
     window_seconds: int | None = None,
     trigger: dict | None = None,
+    kafka_sink: dict[str, str] | None = None,
 ) -> StreamJob:
-    """Start the results and quarantine queries of one profile."""
+    """Start the results and quarantine queries of one profile.
+
+    Results go to ``output/results`` as JSON records, one folder per batch;
+    with ``kafka_sink`` options (``kafka.bootstrap.servers``, ``topic``) they
+    are published as keyless JSON messages instead.
+    """
     prof = resolve_profile(profile)
     delay = prof.delay_seconds if delay_seconds is None else delay_seconds
     size = prof.window_seconds if window_seconds is None else window_seconds
@@ -146,6 +152,9 @@ def start(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         records = publish(batch, dimension(), prof)
+        if kafka_sink:
+            sinks.write_kafka(sinks.to_kafka_records(records, sinks.json_record(*records.columns)), kafka_sink)
+            return
         records.write.mode("overwrite").options(**sinks.JSON_NULLS).json(posixpath.join(results_path, f"batch={batch_id}"))
 
     trig = trigger or {"availableNow": True}
