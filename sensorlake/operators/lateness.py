@@ -7,11 +7,12 @@ window has already closed, i.e. its window end is at or before that
 watermark; a reading behind the watermark still counts while its window is
 open.
 
-The running maximum is computed in two levels so no task sees more than one
-arrival bucket: a per-bucket maximum, a prefix maximum over the (small)
-bucket table, then a running maximum inside each bucket. The bucket table is
-joined back plainly: adaptive execution sees its real size at run time and
-broadcasts it when small, without computing it twice.
+The running maximum is computed in levels so no task orders more than one
+arrival bucket: the maximum of every fine (ten-second) bucket, prefix maxima
+of fine buckets inside each coarse (one-hour) bucket, prefix maxima over the
+coarse buckets, then a running maximum inside each fine bucket. The bucket
+tables are joined back plainly: adaptive execution sees their real size at
+run time and broadcasts them when small, without computing them twice.
 """
 
 from __future__ import annotations
@@ -25,32 +26,45 @@ from sensorlake.functions.timefmt import floor_to
 from sensorlake.operators.windows import add_window, duration
 from sensorlake.sources.topic import dedupe_entries
 
-# Width of an arrival bucket, in seconds of broker time.
-ARRIVAL_BUCKET_SECONDS = 10
+# Arrival buckets of broker time: rows are ordered only inside a fine bucket;
+# fine-bucket maxima are ordered inside a coarse bucket; only the coarse
+# table (one row per coarse bucket) is ordered as a whole.
+FINE_BUCKET_SECONDS = 10
+COARSE_BUCKET_SECONDS = 3600
 
 
 def mark_late(
     readings: DataFrame,
     delays: Sequence[int] = (5, 0),
     window_seconds: int = 60,
-    bucket_seconds: int = ARRIVAL_BUCKET_SECONDS,
+    fine_seconds: int = FINE_BUCKET_SECONDS,
+    coarse_seconds: int = COARSE_BUCKET_SECONDS,
 ) -> DataFrame:
     """Add ``window_end``, ``prior_max`` and ``late_<d>s`` for each delay.
 
     ``readings`` are topic readings that may still hold copies of an entry;
     copies are removed while the rows are partitioned by arrival bucket.
     """
-    bucketed = add_window(readings, window_seconds).withColumn("_bucket", floor_to(F.col("broker_ts"), bucket_seconds))
-    base = dedupe_entries(bucketed, cluster_by=["_bucket"])
-
-    bucket_max = base.groupBy("_bucket").agg(F.max("event_time").alias("_bmax"))
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = bucket_max.select("_bucket", F.max("_bmax").over(earlier_buckets).alias("_before"))
+    keys = ["_coarse", "_fine"]
+    bucketed = add_window(readings, window_seconds).withColumns(
+        {"_coarse": floor_to(F.col("broker_ts"), coarse_seconds), "_fine": floor_to(F.col("broker_ts"), fine_seconds)}
+    )
+    base = dedupe_entries(bucketed, cluster_by=keys)
+
+    fine_max = base.groupBy(*keys).agg(F.max("event_time").alias("_fmax"))
+    coarse_max = fine_max.groupBy("_coarse").agg(F.max("_fmax").alias("_cmax"))
+    earlier_coarse = Window.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, -1)
+    coarse_before = coarse_max.select("_coarse", F.max("_cmax").over(earlier_coarse).alias("_cbefore"))
+    earlier_fine = Window.partitionBy("_coarse").orderBy("_fine").rowsBetween(Window.unboundedPreceding, -1)
+    fine_before = fine_max.select(*keys, F.max("_fmax").over(earlier_fine).alias("_fbefore"))
+    before = fine_before.join(coarse_before, on="_coarse", how="left").select(
+        *keys, F.greatest(F.col("_cbefore"), F.col("_fbefore")).alias("_before")
+    )
 
-    arrival = Window.partitionBy("_bucket").orderBy("broker_ts", "kafka_partition", "kafka_offset").rowsBetween(
+    arrival = Window.partitionBy(*keys).orderBy("broker_ts", "kafka_partition", "kafka_offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    marked = base.join(prefix, on="_bucket", how="left").withColumn(
+    marked = base.join(before, on=keys, how="left").withColumn(
         "prior_max", F.greatest(F.col("_before"), F.max("event_time").over(arrival))
     )
     for d in delays:
@@ -58,7 +72,7 @@ def mark_late(
             f"late_{d}s",
             F.coalesce(F.col("window_end") <= F.col("prior_max") - F.expr(f"INTERVAL {int(d)} SECONDS"), F.lit(False)),
         )
-    return marked.drop("_bucket", "_before")
+    return marked.drop(*keys, "_before")
 
 
 def window_corrections(marked: DataFrame, delay: int = 5, round2=None) -> DataFrame:
