@@ -24,7 +24,9 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], value: str, bucket: Co
     """
     keys = list(keys)
     values = df.select(*keys, F.col(value).alias("_v"), bucket.alias("_b")).filter(F.col("_v").isNotNull())
-    values = values.repartition(*keys, "_b").dropDuplicates(keys + ["_b", "_v"])
+    # Repeats collapse map-side before any shuffle; only distinct values of a
+    # bucket are ever ordered together.
+    values = values.dropDuplicates(keys + ["_b", "_v"])
 
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v")
     inner = values.select(*keys, F.lag("_v").over(in_bucket).alias("prev"), F.col("_v").alias("next")).filter(

@@ -14,25 +14,34 @@ from pyspark.sql import functions as F
 from sensorlake.functions.payload import STRICT, decode_payload, field_names
 from sensorlake.functions.timefmt import floor_to, seconds_between
 from sensorlake.operators.enrich import broadcast_if_small
-from sensorlake.operators.windows import HOUR, exact_median
+from sensorlake.operators.median import two_pass_median
+from sensorlake.operators.windows import HOUR
 from sensorlake.sources import tables
 from sensorlake.sources.topic import ENTRY_KEY, dedupe_entries, spread_small_input, topic_readings
 
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
-    """Per (id, broker hour): distribution of broker_ts - event_time."""
+    """Per (id, broker hour): distribution of broker_ts - event_time.
+
+    Delays are nearly all distinct (microseconds), so the exact median uses
+    two-pass selection over whole-second buckets instead of a per-group
+    value map that would grow with a hot group's rows.
+    """
     delayed = readings.select(
         "id",
         floor_to(F.col("broker_ts"), HOUR).alias("hour"),
         seconds_between(F.col("broker_ts"), F.col("event_time")).alias("delay"),
     )
-    return delayed.groupBy("id", "hour").agg(
+    stats = delayed.groupBy("id", "hour").agg(
         F.count(F.lit(1)).alias("reading_count"),
-        exact_median("delay").alias("median_delay"),
         F.max("delay").alias("max_delay"),
         F.count(F.when(F.col("delay") > 5, F.lit(1))).alias("over_5s"),
         F.count(F.when(F.col("delay") < 0, F.lit(1))).alias("ahead"),
     )
+    medians = two_pass_median(delayed, ["id", "hour"], "delay", F.floor(F.col("delay")))
+    return stats.join(medians, on=["id", "hour"], how="left").select(
+        "id", "hour", "reading_count", F.col("median").alias("median_delay"), "max_delay", "over_5s", "ahead"
+    )
 
 
 def partition_skew(readings: DataFrame) -> DataFrame:

@@ -234,3 +234,24 @@ def test_topic_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(replay.replay_results(tables.topic(spark, sf001), tables.device_types(spark, sf001), LOOKUP))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert "struct<kafka_partition:int,kafka_offset:bigint,msg_value:binary>" in schemas
+
+
+def test_two_pass_median_matches_sorting(spark):
+    import random
+
+    from sensorlake.operators.median import two_pass_median
+
+    rng = random.Random(11)
+    rows = []
+    for g in [None, 1, 2, 3]:
+        for _ in range(rng.choice([1, 2, 7, 40, 301])):
+            rows.append((g, rng.choice([rng.uniform(-50, 50), float(rng.randint(0, 3)), None])))
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: r.median for r in two_pass_median(df, ["g"], "v", F.floor(F.col("v") / 4)).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        if vals:
+            n = len(vals)
+            want[g] = (vals[(n - 1) // 2] + vals[n // 2]) / 2.0
+    assert got == want
