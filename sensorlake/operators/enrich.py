@@ -20,6 +20,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def with_processing_time(df: DataFrame) -> DataFrame:
+    """Stamp rows with the processing time (fixed within a micro-batch), for
+    audits of when a result was produced; joins do not need it."""
+    return df.withColumn("proc_time", F.current_timestamp())
+
+
 def enrich(stats: DataFrame, dimension: DataFrame, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Attach ``type_name`` by id. An id listed twice gives two rows; with
     ``how="left"`` unmatched and null ids keep a null name."""

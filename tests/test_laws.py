@@ -255,3 +255,15 @@ def test_two_pass_median_matches_sorting(spark):
             n = len(vals)
             want[g] = (vals[(n - 1) // 2] + vals[n // 2]) / 2.0
     assert got == want
+
+
+def test_sql_over_views_equals_dataframe_path(spark, sf001):
+    from sensorlake.plans.results import publish as publish_results
+    from sensorlake.plans.sql_views import lookup_results_sql
+
+    readings = zero_defaults(tables.archive(spark, sf001).filter(F.col("event_time").isNotNull()))
+    stats = window_stats(readings)
+    dim_df = tables.device_types(spark, sf001)
+    via_sql = _rows(lookup_results_sql(spark, stats, dim_df))
+    via_df = _rows(publish_results(stats, dim_df, LOOKUP))
+    assert sorted(via_sql, key=repr) == sorted(via_df, key=repr)
