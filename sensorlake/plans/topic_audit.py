@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.payload import STRICT, decode_payload, field_names
-from sensorlake.functions.timefmt import floor_to, seconds_between
+from sensorlake.functions.timefmt import floor_to, seconds_between, utc_day
 from sensorlake.operators.enrich import broadcast_if_small
 from sensorlake.operators.median import two_pass_median
 from sensorlake.operators.windows import HOUR
@@ -135,6 +135,38 @@ def unknown_ids(readings: DataFrame, dimension: DataFrame) -> DataFrame:
     return per_id.join(broadcast_if_small(dimension.select("id")), on="id", how="left_anti")
 
 
+# Plausible physical ranges of a reading; values outside are sensor faults
+# (such as 850.0 or -273.15 sent by a failing probe).
+TEMPERATURE_RANGE = (-90.0, 100.0)
+HUMIDITY_RANGE = (0.0, 100.0)
+
+
+def faults(
+    readings: DataFrame,
+    temperature_range: tuple[float, float] = TEMPERATURE_RANGE,
+    humidity_range: tuple[float, float] = HUMIDITY_RANGE,
+) -> DataFrame:
+    """Per (id, UTC day): readings, readings outside the plausible ranges,
+    their extreme temperatures and the first and last fault time."""
+    t, h = F.col("temperature"), F.col("humidity")
+    fault = (t < temperature_range[0]) | (t > temperature_range[1]) | (h < humidity_range[0]) | (h > humidity_range[1])
+    marked = readings.select("id", "event_time", "temperature", F.coalesce(fault, F.lit(False)).alias("_fault"))
+    at_fault = F.col("_fault")
+    return marked.groupBy("id", utc_day(F.col("event_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.count(F.when(at_fault, F.lit(1))).alias("fault_count"),
+        F.min(F.when(at_fault, t)).alias("min_fault_temperature"),
+        F.max(F.when(at_fault, t)).alias("max_fault_temperature"),
+        F.min(F.when(at_fault, F.col("event_time"))).alias("first_fault_time"),
+        F.max(F.when(at_fault, F.col("event_time"))).alias("last_fault_time"),
+    )
+
+
+def sensor_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty readings per type and day among the readings the lookup job uses."""
+    return faults(topic_readings(tables.topic(spark, data_dir), STRICT))
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(topic_readings(tables.topic(spark, data_dir), STRICT))
 

@@ -119,6 +119,19 @@ def test_topic_audits(spark, data_root, folder):
     )
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sensor_fault_report(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    sql = """
+      WITH r AS (SELECT *, coalesce(temperature < -90 OR temperature > 100 OR humidity < 0 OR humidity > 100, false) AS f
+                 FROM strict_readings)
+      SELECT id, CAST(event_time AS DATE) AS day, count(*) AS reading_count, count(*) FILTER (WHERE f) AS fault_count,
+             min(temperature) FILTER (WHERE f) AS min_fault_temperature, max(temperature) FILTER (WHERE f) AS max_fault_temperature,
+             min(event_time) FILTER (WHERE f) AS first_fault_time, max(event_time) FILTER (WHERE f) AS last_fault_time
+      FROM r GROUP BY 1, 2"""
+    _check(topic_audit.sensor_fault_report(spark, d), d, sql, "sensor_fault_report")
+
+
 def _field_names(raw):
     if raw is None:
         return None
