@@ -48,10 +48,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def decode_entries(
