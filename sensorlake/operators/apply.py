@@ -112,13 +112,15 @@ def python_partitions(df: DataFrame) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def collect_windows(readings: DataFrame, seconds: int = 60) -> DataFrame:
+def collect_windows(readings: DataFrame, seconds: int = 60, window_column: str | None = None) -> DataFrame:
     """Streaming-safe: each (id, window) with its readings as a list of structs.
 
     With a watermark on ``event_time`` and append output, a window's list is
-    emitted once, when the window closes.
+    emitted once, when the window closes. ``window_column`` names a window
+    already derived from ``event_time`` (a stream allows one event-time
+    column, so the window must not be derived twice).
     """
-    w = F.window(F.col("event_time"), duration(seconds))
+    w = F.col(window_column) if window_column else F.window(F.col("event_time"), duration(seconds))
     return readings.groupBy(F.col("id"), w.alias("w")).agg(
         F.collect_list(F.struct("event_time", "temperature", "humidity")).alias("readings")
     ).select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "readings")

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import schemas
+from sensorlake.operators.apply import WindowFunction, apply_to_collected, collect_windows
 from sensorlake.operators.windows import duration, window_aggregates
 from sensorlake.plans.results import publish
 from sensorlake.profiles import Profile, profile as resolve_profile
@@ -181,6 +182,54 @@ def start(
     return StreamJob(results, quarantine, output)
 
 
+def start_window_function(
+    spark: SparkSession,
+    entries: DataFrame,
+    fn: WindowFunction,
+    schema: str,
+    output: str,
+    checkpoint: str,
+    profile: str | Profile = "lookup",
+    delay_seconds: int | None = None,
+    window_seconds: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Run a caller's window function on every window of the stream once the
+    watermark closes it; results go to ``output`` as Parquet, one folder per
+    batch id (overwritten if a batch is replayed)."""
+    prof = resolve_profile(profile)
+    delay = prof.delay_seconds if delay_seconds is None else delay_seconds
+    size = prof.window_seconds if window_seconds is None else window_seconds
+    readings = rows_where(
+        decode_entries(entries, prof.rules),
+        F.col("reason").isNull(),
+        [*ENTRY_KEY, "id", "event_time", "temperature", "humidity"],
+    )
+    # The window carries the watermark; the reading time travels as a plain
+    # copy, since a stateful operator allows a single event-time column.
+    windowed = readings.withWatermark("event_time", duration(delay)).select(
+        *ENTRY_KEY,
+        "id",
+        F.col("event_time").alias("_time", metadata={}),
+        "temperature",
+        "humidity",
+        F.window(F.col("event_time"), duration(size)).alias("w"),
+    )
+    distinct = windowed.dropDuplicates([*ENTRY_KEY, "w"]).withColumnRenamed("_time", "event_time")
+    collected = collect_windows(distinct, window_column="w")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_to_collected(batch, fn, schema).write.mode("overwrite").parquet(posixpath.join(output, f"batch={batch_id}"))
+
+    return (
+        collected.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def read_results(spark: SparkSession, output: str, profile: str | Profile = "lookup") -> DataFrame:
     prof = resolve_profile(profile)
     schema = schemas.LOOKUP_RESULT if prof.label == "time" else schemas.SNAPSHOT_RESULT

@@ -118,3 +118,22 @@ def test_snapshot_stream_script(spark, scratch_dir):
 def test_restart_neither_loses_nor_repeats(spark, scratch_dir, restart_after):
     steps, _ = _run(spark, scratch_dir, "lookup", restart_after=restart_after)
     assert steps == LOOKUP_STEPS
+
+
+def test_window_function_runs_once_per_closed_window(spark, scratch_dir):
+    from sensorlake.operators.apply import WINDOW_PROFILE_SCHEMA, window_profile
+
+    script = Script(spark, scratch_dir)
+    out, ckpt = os.path.join(scratch_dir, "fn_out"), os.path.join(scratch_dir, "fn_ckpt")
+    entries = jobs.topic_file_stream(spark, script.topic, file_glob="*.parquet")
+    query = jobs.start_window_function(
+        spark, entries, window_profile, WINDOW_PROFILE_SCHEMA, out, ckpt, "lookup", trigger={"processingTime": "0 seconds"}
+    )
+    try:
+        for step in range(len(STEPS)):
+            script.write_step(step)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.read.parquet(out).select("id", "reading_count", "temperature_min", "temperature_max", "humidity_median").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 3, 20.0, 24.0, 50.0), (2, 2, 1.0, 3.0, 2.0)]
