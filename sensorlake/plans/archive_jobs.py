@@ -128,13 +128,3 @@ def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.archive(spark, data_dir), window_functions.window_profile, window_functions.WINDOW_PROFILE_SCHEMA
     )
 
-
-__all__ = [
-    "archive_dedupe",
-    "reading_gaps",
-    "approx_window_median",
-    "approx_daily_quantiles",
-    "daily_type_summary",
-    "window_value_lists",
-    "window_apply",
-]
