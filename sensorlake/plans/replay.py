@@ -18,7 +18,7 @@ from sensorlake.plans.results import publish, topic_window_stats
 from sensorlake.profiles import LOOKUP, SNAPSHOT, Profile
 from sensorlake.session import output_dir
 from sensorlake.sources import sinks, tables
-from sensorlake.sources.topic import WINDOW_INPUT, parsed_readings, quarantine
+from sensorlake.sources.topic import WINDOW_INPUT, decode_to_table, parsed_readings
 
 
 @dataclass
@@ -29,9 +29,14 @@ class ReplayOutput:
 
 
 def replay_results(entries: DataFrame, dimension: DataFrame, profile: Profile, window_seconds: int | None = None) -> DataFrame:
+    """Results of ``profile`` from raw topic entries."""
     seconds = window_seconds or profile.window_seconds
-    stats = topic_window_stats(parsed_readings(entries, profile.rules, WINDOW_INPUT), seconds)
-    return publish(stats, dimension, profile)
+    return results_from_readings(parsed_readings(entries, profile.rules, WINDOW_INPUT), dimension, profile, seconds)
+
+
+def results_from_readings(readings: DataFrame, dimension: DataFrame, profile: Profile, seconds: int) -> DataFrame:
+    """Results of ``profile`` from decoded topic readings (copies allowed)."""
+    return publish(topic_window_stats(readings, seconds), dimension, profile)
 
 
 def run_replay(
@@ -44,8 +49,10 @@ def run_replay(
 ) -> ReplayOutput:
     results_path = posixpath.join(out, "results")
     quarantine_path = posixpath.join(out, "quarantine")
-    sinks.write_table(quarantine(entries, profile.rules), quarantine_path)
-    sinks.write_json_records(replay_results(entries, dimension, profile, window_seconds), results_path)
+    decoded = decode_to_table(entries, profile.rules, posixpath.join(out, "decoded"))
+    sinks.write_table(decoded.quarantine, quarantine_path)
+    seconds = window_seconds or profile.window_seconds
+    sinks.write_json_records(results_from_readings(decoded.readings, dimension, profile, seconds), results_path)
     schema = schemas.LOOKUP_RESULT if profile.label == "time" else schemas.SNAPSHOT_RESULT
     return ReplayOutput(spark.read.schema(schema).json(results_path), results_path, quarantine_path)
 

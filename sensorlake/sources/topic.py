@@ -10,6 +10,7 @@ separate entries and are kept.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,6 +123,33 @@ def topic_readings(entries: DataFrame, profile: str | PayloadRules) -> DataFrame
     return dedupe_entries(parsed_readings(entries, profile))
 
 
+@dataclass
+class DecodedTopic:
+    """A topic decoded once and written as a typed table.
+
+    ``readings``: accepted entries (copies not yet removed) with the reading
+    columns; ``quarantine``: one row per rejected entry.
+    """
+
+    path: str
+    readings: DataFrame
+    quarantine: DataFrame
+
+
+def decode_to_table(entries: DataFrame, profile: str | PayloadRules, path: str) -> DecodedTopic:
+    """Decode every entry once, write the result under ``path`` and expose
+    accepted readings and rejects from the written table. Jobs that need both
+    read the narrow typed table instead of parsing the payloads twice, and
+    the write cuts the lineage back to the raw topic."""
+    rules = rules_for(profile)
+    decode_entries(entries, rules, keep_text=True).write.mode("errorifexists").parquet(path)
+    decoded = entries.sparkSession.read.parquet(path)
+    readings = decoded.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+    rejected = dedupe_entries(decoded.filter(F.col("reason").isNotNull()).select(*ENTRY_KEY, "reason", "msg_text"))
+    quarantine_rows = rejected.select(F.lit(rules.name).alias("profile"), *ENTRY_KEY, "reason", "msg_text")
+    return DecodedTopic(path, readings, quarantine_rows)
+
+
 def quarantine(entries: DataFrame, profile: str | PayloadRules) -> DataFrame:
     """Rejected entries of one profile with the first reason that applies."""
     rules = rules_for(profile)
