@@ -15,11 +15,18 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    sc = spark.sparkContext
+    """The shared folder for outputs: the session's checkpoint folder."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A session without a local SparkContext can only name the folder.
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from None
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured

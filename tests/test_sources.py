@@ -73,3 +73,12 @@ def test_kafka_shapes(spark):
     r = records.first()
     assert r.key is None
     assert json.loads(r.value) == {"time": "15:06", "type_name": None, "avg_temperature": 1.0, "median_humidity": 2.0}
+
+
+def test_outputs_go_under_the_checkpoint_folder(spark):
+    from sensorlake.session import output_dir, work_root
+
+    root = work_root(spark)
+    assert root.rstrip("/").split("/")[-2] == "checkpoints"
+    first, second = output_dir(spark, "job"), output_dir(spark, "job")
+    assert first.startswith(root) and second.startswith(root) and first != second
