@@ -95,11 +95,11 @@ def kafka_source_options(bootstrap_servers: str, topic: str, group_prefix: str,
 
 def window_stream(entries: DataFrame, prof: Profile, delay_seconds: int, window_seconds: int) -> DataFrame:
     """Closed-window statistics of a stream of topic entries."""
-    decoded = decode_entries(entries, prof.rules)
+    decoded = decode_entries(entries, prof.rules, keep=ENTRY_KEY)
     readings = rows_where(
         decoded,
         F.col("reason").isNull(),
-        [*ENTRY_KEY, "broker_ts", "id", "event_time", "temperature", "humidity"],
+        [*ENTRY_KEY, "id", "event_time", "temperature", "humidity"],
     )
     windowed = readings.withWatermark("event_time", duration(delay_seconds)).withColumn(
         "w", F.window(F.col("event_time"), duration(window_seconds))
@@ -201,7 +201,7 @@ def start_window_function(
     delay = prof.delay_seconds if delay_seconds is None else delay_seconds
     size = prof.window_seconds if window_seconds is None else window_seconds
     readings = rows_where(
-        decode_entries(entries, prof.rules),
+        decode_entries(entries, prof.rules, keep=ENTRY_KEY),
         F.col("reason").isNull(),
         [*ENTRY_KEY, "id", "event_time", "temperature", "humidity"],
     )
