@@ -5,10 +5,10 @@ passes a function from one window's readings (an Arrow table with ``id,
 window_start, window_end, event_time, temperature, humidity``) to an Arrow
 table of result rows.
 
-* Batch: ``applyInArrow`` grouped by (id, window). Each group reaches the
-  Python worker as an Arrow table without a per-group pandas conversion,
-  which otherwise dominates the cost of small windows; a group is bounded by
-  the window length in time.
+* Batch: rows are clustered by (id, window) and streamed through
+  ``mapInArrow``; each window reaches the function as an Arrow table, with
+  no per-window pandas conversion or JVM round trip, which otherwise dominate
+  the cost of small windows. A window is bounded by its length in time.
 * Streaming: the aggregation collects each window's readings in the state
   store and emits them once the watermark closes the window; the function
   then runs on the closed windows of each micro-batch with ``mapInArrow``.
@@ -97,10 +97,44 @@ def pandas_window_function(fn: Callable[[pd.DataFrame], pd.DataFrame]) -> Window
 
 
 def apply_to_windows(readings: DataFrame, fn: WindowFunction, schema: str, seconds: int = 60) -> DataFrame:
-    """Batch: ``fn`` over the readings of every (id, window) with a reading."""
+    """Batch: ``fn`` over the readings of every (id, window) with a reading.
+
+    Rows are hash-partitioned on (id, window) and sorted inside each
+    partition, so a window's rows are contiguous; ``mapInArrow`` then streams
+    each partition through Python in Arrow batches and cuts them at window
+    boundaries (a window that straddles two batches is carried over). This is
+    the grouping ``applyInArrow`` performs, without its per-group round trip
+    between the JVM and Python, which dominates for small windows.
+    """
     windowed = add_window(readings.filter(F.col("event_time").isNotNull()), seconds).select(*WINDOW_COLUMNS)
-    keys = ["id", "window_start", "window_end"]
-    return windowed.repartition(python_partitions(readings), *keys).groupBy(*keys).applyInArrow(fn, schema)
+    clustered = windowed.repartition(python_partitions(readings), "id", "window_start").sortWithinPartitions(
+        "id", "window_start"
+    )
+    return clustered.mapInArrow(lambda batches: _each_window(batches, fn), schema)
+
+
+def _window_starts(table: pa.Table) -> np.ndarray:
+    """Row positions where a new (id, window_start) begins, after row 0."""
+    ids = table.column("id")
+    valid = ids.is_valid().to_numpy(zero_copy_only=False)
+    filled = ids.fill_null(0).to_numpy(zero_copy_only=False)
+    starts = table.column("window_start").cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
+    changed = (filled[1:] != filled[:-1]) | (valid[1:] != valid[:-1]) | (starts[1:] != starts[:-1])
+    return np.flatnonzero(changed) + 1
+
+
+def _each_window(batches: Iterator[pa.RecordBatch], fn: WindowFunction) -> Iterator[pa.RecordBatch]:
+    pending = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if pending is not None:
+            table = pa.concat_tables([pending, table])
+        cuts = [0, *_window_starts(table).tolist()]
+        for begin, end in zip(cuts, cuts[1:]):
+            yield from fn(table.slice(begin, end - begin)).to_batches()
+        pending = table.slice(cuts[-1])
+    if pending is not None and pending.num_rows:
+        yield from fn(pending).to_batches()
 
 
 def python_partitions(df: DataFrame) -> int:

@@ -267,3 +267,29 @@ def test_sql_over_views_equals_dataframe_path(spark, sf001):
     via_sql = _rows(lookup_results_sql(spark, stats, dim_df))
     via_df = _rows(publish_results(stats, dim_df, LOOKUP))
     assert sorted(via_sql, key=repr) == sorted(via_df, key=repr)
+
+
+def test_window_apply_across_batch_boundaries(spark):
+    """Windows split over many Arrow batches, null ids included, still give
+    one call per window."""
+    import random
+
+    rng = random.Random(5)
+    base = dt.datetime(2026, 6, 6, 15, 0, tzinfo=UTC)
+    rows = [
+        (rng.choice([None, 1, 2, 7]), base + dt.timedelta(seconds=rng.randint(0, 400)), rng.uniform(10, 30), rng.choice([None, rng.uniform(30, 80)]))
+        for _ in range(300)
+    ]
+    readings = spark.createDataFrame(rows, "id int, event_time timestamp, temperature double, humidity double")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = window_functions.apply_to_windows(readings, window_functions.window_profile, window_functions.WINDOW_PROFILE_SCHEMA)
+        got_counts = {(r.id, r.window_start): r.reading_count for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    want = {}
+    for i, t, _, _ in rows:
+        start = t.replace(second=0, microsecond=0).astimezone(UTC).replace(tzinfo=None)
+        want[(i, start)] = want.get((i, start), 0) + 1
+    assert got_counts == want
