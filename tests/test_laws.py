@@ -293,3 +293,16 @@ def test_window_apply_across_batch_boundaries(spark):
         start = t.replace(second=0, microsecond=0).astimezone(UTC).replace(tzinfo=None)
         want[(i, start)] = want.get((i, start), 0) + 1
     assert got_counts == want
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
+    archive = tables.archive(spark, sf001)
+    shuffled = archive.orderBy(F.rand(parts)).repartition(parts)
+    a = _rows(window_stats(archive))
+    b = _rows(window_stats(shuffled))
+    assert_same_rows(a, b, {5: 1e-9}, "window_stats partitioning")
+    dim_df = tables.device_types(spark, sf001)
+    c = _rows(backfill.backfill_results(archive, dim_df, SNAPSHOT))
+    d = _rows(backfill.backfill_results(shuffled, dim_df, SNAPSHOT))
+    assert_same_rows(c, d, {2: 0.0100001}, "snapshot results partitioning")
