@@ -6,7 +6,7 @@ null fields unless told otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 JSON_NULLS = {"ignoreNullFields": "false"}
@@ -17,6 +17,26 @@ def json_record(*columns: str) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_NULLS)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a completed write left its ``_SUCCESS`` marker in ``path``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    Used where a write may be replayed (a micro-batch after a restart, a
+    dimension version): a completed earlier write is kept and nothing is
+    removed; a failed attempt left only hidden temporary files, so the retry
+    appends the full output next to them.
+    """
+    if committed(df.sparkSession, path):
+        return
+    df.write.mode("append").options(**(options or {})).format(fmt).save(path)
+
+
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines to a folder, nulls kept."""
     df.write.mode("errorifexists").options(**JSON_NULLS).json(path)

@@ -16,9 +16,9 @@ micro-batch, so a window sees the table as it is when the window is emitted;
 the snapshot profile reads it once at first start and keeps a copy in the
 checkpoint folder, so restarts keep the same copy.
 
-Output is written by ``foreachBatch`` into one folder per batch id,
-overwritten if the batch is replayed, and progress is checkpointed, so a
-restart after a stop neither loses nor repeats output.
+Output is written by ``foreachBatch`` into one folder per batch id, written
+once (a replayed batch whose folder is complete is skipped), and progress is
+checkpointed, so a restart after a stop neither loses nor repeats output.
 """
 
 from __future__ import annotations
@@ -156,7 +156,7 @@ def start(
         if kafka_sink:
             sinks.write_kafka(sinks.to_kafka_records(records, sinks.json_record(*records.columns)), kafka_sink)
             return
-        records.write.mode("overwrite").options(**sinks.JSON_NULLS).json(posixpath.join(results_path, f"batch={batch_id}"))
+        sinks.write_once(records, posixpath.join(results_path, f"batch={batch_id}"), "json", sinks.JSON_NULLS)
 
     trig = trigger or {"availableNow": True}
     results = (
@@ -196,7 +196,7 @@ def start_window_function(
 ) -> StreamingQuery:
     """Run a caller's window function on every window of the stream once the
     watermark closes it; results go to ``output`` as Parquet, one folder per
-    batch id (overwritten if a batch is replayed)."""
+    batch id, written once."""
     prof = resolve_profile(profile)
     delay = prof.delay_seconds if delay_seconds is None else delay_seconds
     size = prof.window_seconds if window_seconds is None else window_seconds
@@ -219,7 +219,7 @@ def start_window_function(
     collected = collect_windows(distinct, window_column="w")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_to_collected(batch, fn, schema).write.mode("overwrite").parquet(posixpath.join(output, f"batch={batch_id}"))
+        sinks.write_once(apply_to_collected(batch, fn, schema), posixpath.join(output, f"batch={batch_id}"))
 
     return (
         collected.writeStream.outputMode("append")

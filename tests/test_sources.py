@@ -82,3 +82,11 @@ def test_outputs_go_under_the_checkpoint_folder(spark):
     assert root.rstrip("/").split("/")[-2] == "checkpoints"
     first, second = output_dir(spark, "job"), output_dir(spark, "job")
     assert first.startswith(root) and second.startswith(root) and first != second
+
+
+def test_write_once_keeps_a_completed_write(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "batch=3")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, type_name string")
+    sinks.write_once(first, path)
+    sinks.write_once(spark.createDataFrame([(9, "z")], "id int, type_name string"), path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b")]
