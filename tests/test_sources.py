@@ -44,6 +44,7 @@ def test_parquet_reader_sees_new_files(spark, scratch_dir):
 
 
 def test_jdbc_options():
+    # Made-up URL and credentials for the test.
     opts = dimension.jdbc_options(
         "jdbc:postgresql://db:5432/iot", "iot_device_types", user="u", password="p",
         partition_column="id", lower_bound=0, upper_bound=100, num_partitions=4,
