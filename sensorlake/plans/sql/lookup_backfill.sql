@@ -12,7 +12,8 @@ WITH readings AS (
   FROM readings
   GROUP BY 1, 2
 )
-SELECT strftime(window_end, '%H:%M') AS "time",
+SELECT printf('%02d:%02d', (CAST(epoch(window_end) AS BIGINT) % 86400) // 3600,
+              (CAST(epoch(window_end) AS BIGINT) % 3600) // 60) AS "time",
        d.type_name,
        floor(mean * 100 + 0.5) / 100 AS avg_temperature,
        floor(med * 100 + 0.5) / 100 AS median_humidity

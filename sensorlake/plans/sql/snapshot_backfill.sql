@@ -9,7 +9,8 @@ WITH stats AS (
   WHERE event_time IS NOT NULL
   GROUP BY 1, 2
 )
-SELECT strftime(window_end, '%H:%M') AS window_time,
+SELECT printf('%02d:%02d', (CAST(epoch(window_end) AS BIGINT) % 86400) // 3600,
+              (CAST(epoch(window_end) AS BIGINT) % 3600) // 60) AS window_time,
        d.type_name,
        printf('%.2f', coalesce(mean, 0.0))::DOUBLE AS avg_temperature,
        printf('%.2f', coalesce(med, 0.0))::DOUBLE AS median_humidity
