@@ -306,3 +306,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
     c = _rows(backfill.backfill_results(archive, dim_df, SNAPSHOT))
     d = _rows(backfill.backfill_results(shuffled, dim_df, SNAPSHOT))
     assert_same_rows(c, d, {2: 0.0100001}, "snapshot results partitioning")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    def run():
+        labels = sorted(_rows(backfill.backfill_results(tables.archive(spark, sf001), tables.device_types(spark, sf001), LOOKUP)), key=repr)
+        days = archive_jobs.daily_type_summary(spark, sf001).select("id", F.col("day").cast("string"), "reading_count")
+        return labels, sorted(_rows(days), key=repr)
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_utc == elsewhere
