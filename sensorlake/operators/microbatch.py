@@ -9,10 +9,10 @@ an end at or before the new watermark is emitted, once.
 
 Because the watermark never decreases, a window closes in the first batch
 whose watermark reaches its end. Each batch that raises the watermark closes
-exactly the window ends in (previous watermark, new watermark]; expanding
-those intervals on the window grid gives an equi-join from window end to
-closing batch. Only the per-batch table (one row per interval of broker
-time) is ordered globally.
+exactly the window ends in (previous watermark, new watermark]; these
+intervals do not overlap, so a range join (on hour buckets) from window end
+to interval finds the closing batch. Only the per-batch table (one row per
+interval of broker time) is ordered globally.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ from sensorlake.operators.windows import add_window, exact_median
 from sensorlake.sources.topic import dedupe_entries
 
 
+# Width of the buckets that match window ends to closing batches.
+CLOSING_BUCKET_SECONDS = 3600
+
+
 @dataclass
 class Replay:
     batches: DataFrame
@@ -53,6 +57,7 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
         F.max("event_time").alias("_batch_max"),
         F.count(F.lit(1)).alias("rows_in"),
         F.min("window_end").alias("_batch_min_end"),
+        F.max("window_end").alias("_batch_max_end"),
     )
     in_order = Window.orderBy("batch_start")
     upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,6 +65,7 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
         per_batch.withColumn("watermark_after", F.max("_batch_max").over(upto) - _interval(delay_seconds))
         .withColumn("watermark_before", F.lag("watermark_after").over(in_order))
         .withColumn("_first_end", F.min("_batch_min_end").over(Window.partitionBy()))
+        .withColumn("_last_end", F.max("_batch_max_end").over(Window.partitionBy()))
     )
 
     marked = base.join(batches.select("batch_start", "watermark_before"), on="batch_start").withColumn(
@@ -73,17 +79,28 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
         exact_median("humidity").alias("_med"),
     )
 
-    # Window ends closed by each batch that raises the watermark.
-    step = _interval(window_seconds)
-    lower = F.coalesce(F.col("watermark_before"), F.col("_first_end") - step)
-    first_end = floor_to(lower, window_seconds) + step
-    last_end = floor_to(F.col("watermark_after"), window_seconds)
-    closing = batches.filter(
+    # Each batch that raises the watermark closes the window ends in
+    # (watermark before, watermark after]. The intervals are expanded into
+    # the hour buckets they cover, limited to the span of window ends that
+    # readings have, and range-joined to the distinct window ends of the same
+    # hour; the expansion is counted in hours, so an outlying event time
+    # cannot blow it up.
+    hour = _interval(CLOSING_BUCKET_SECONDS)
+    lower = F.coalesce(F.col("watermark_before"), F.col("_first_end") - _interval(window_seconds))
+    first_bucket = floor_to(F.greatest(lower, F.col("_first_end") - hour), CLOSING_BUCKET_SECONDS)
+    last_bucket = floor_to(F.least(F.col("watermark_after"), F.col("_last_end")), CLOSING_BUCKET_SECONDS)
+    intervals = batches.filter(
         F.col("watermark_before").isNull() | (F.col("watermark_after") > F.col("watermark_before"))
     ).select(
         F.col("batch_start").alias("_closing_batch"),
-        F.explode(F.when(first_end <= last_end, F.sequence(first_end, last_end, step))).alias("window_end"),
+        lower.alias("_after"),
+        F.col("watermark_after").alias("_upto"),
+        F.explode(F.when(first_bucket <= last_bucket, F.sequence(first_bucket, last_bucket, hour))).alias("_hour"),
     )
+    ends = stats.select("window_end").distinct().withColumn("_hour", floor_to(F.col("window_end"), CLOSING_BUCKET_SECONDS))
+    closing = ends.join(intervals, on="_hour").filter(
+        (F.col("window_end") > F.col("_after")) & (F.col("window_end") <= F.col("_upto"))
+    ).select("window_end", "_closing_batch")
     windows = stats.join(closing, on="window_end").select(
         F.col("_closing_batch").alias("batch_start"),
         "id",

@@ -323,3 +323,44 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert in_utc == elsewhere
+
+
+def _simulate_microbatches(rows, batch_seconds=10, delay=5, window=60):
+    def end_of(t):
+        return dt.datetime.fromtimestamp(int(t.timestamp() // window) * window + window, tz=UTC)
+
+    batches = {}
+    for r in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
+        batches.setdefault(int(r[2].timestamp() // batch_seconds) * batch_seconds, []).append(r)
+    wm, newest, open_windows, emitted = None, None, {}, []
+    for b in sorted(batches):
+        for _, _, _, i, t, temp, hum in batches[b]:
+            if wm is None or end_of(t) > wm:
+                open_windows.setdefault((i, end_of(t)), []).append(temp)
+            newest = t if newest is None else max(newest, t)
+        wm = newest - dt.timedelta(seconds=delay)
+        for k in [k for k in open_windows if k[1] <= wm]:
+            emitted.append((dt.datetime.fromtimestamp(b, tz=UTC), k[0], k[1], len(open_windows.pop(k))))
+    return emitted
+
+
+def test_microbatch_replay_with_outlying_event_times(spark):
+    from sensorlake.operators import microbatch
+
+    base = dt.datetime(2026, 6, 6, 12, 0, tzinfo=UTC)
+    # Invented readings; two carry event times decades away from the rest.
+    rows = []
+    for n in range(60):
+        arrival = base + dt.timedelta(seconds=7 * n)
+        event = arrival - dt.timedelta(seconds=n % 4)
+        if n == 20:
+            event = dt.datetime(2061, 1, 1, tzinfo=UTC)
+        if n == 30:
+            event = dt.datetime(1999, 1, 1, tzinfo=UTC)
+        rows.append((0, n, arrival, n % 3, event, float(n), 50.0))
+    df = spark.createDataFrame(
+        rows,
+        "kafka_partition int, kafka_offset long, broker_ts timestamp, id int, event_time timestamp, temperature double, humidity double",
+    )
+    got = [(r.batch_start, r.id, r.window_end, r.reading_count) for r in microbatch.replay(df).windows.collect()]
+    assert_same_rows(got, _simulate_microbatches(rows), label="outlying event times")
