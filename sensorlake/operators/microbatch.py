@@ -82,9 +82,9 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
     # Each batch that raises the watermark closes the window ends in
     # (watermark before, watermark after]. The intervals are expanded into
     # the hour buckets they cover, limited to the span of window ends that
-    # readings have, and range-joined to the distinct window ends of the same
-    # hour; the expansion is counted in hours, so an outlying event time
-    # cannot blow it up.
+    # readings have, and range-joined to the windows of the same hour; the
+    # expansion is counted in hours, so an outlying event time cannot blow it
+    # up.
     hour = _interval(CLOSING_BUCKET_SECONDS)
     lower = F.coalesce(F.col("watermark_before"), F.col("_first_end") - _interval(window_seconds))
     first_bucket = floor_to(F.greatest(lower, F.col("_first_end") - hour), CLOSING_BUCKET_SECONDS)
@@ -97,11 +97,10 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
         F.col("watermark_after").alias("_upto"),
         F.explode(F.when(first_bucket <= last_bucket, F.sequence(first_bucket, last_bucket, hour))).alias("_hour"),
     )
-    ends = stats.select("window_end").distinct().withColumn("_hour", floor_to(F.col("window_end"), CLOSING_BUCKET_SECONDS))
-    closing = ends.join(intervals, on="_hour").filter(
+    keyed = stats.withColumn("_hour", floor_to(F.col("window_end"), CLOSING_BUCKET_SECONDS))
+    windows = keyed.join(intervals, on="_hour").filter(
         (F.col("window_end") > F.col("_after")) & (F.col("window_end") <= F.col("_upto"))
-    ).select("window_end", "_closing_batch")
-    windows = stats.join(closing, on="window_end").select(
+    ).select(
         F.col("_closing_batch").alias("batch_start"),
         "id",
         "window_end",
