@@ -364,3 +364,11 @@ def test_microbatch_replay_with_outlying_event_times(spark):
     )
     got = [(r.batch_start, r.id, r.window_end, r.reading_count) for r in microbatch.replay(df).windows.collect()]
     assert_same_rows(got, _simulate_microbatches(rows), label="outlying event times")
+
+
+def test_archive_filter_reaches_the_scan(spark, sf001):
+    plan = _plan(backfill.backfill_results(tables.archive(spark, sf001), tables.device_types(spark, sf001), SNAPSHOT))
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
+    assert any("IsNotNull(event_time)" in p for p in pushed)
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+    assert "struct<id:int,event_time:timestamp,temperature:double,humidity:double>" in schemas
