@@ -235,6 +235,24 @@ def _half_up(x):
     return None if x is None else math.floor(x * 100 + 0.5) / 100
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_late_delay_tuning(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    hours, prior = {}, None
+    for _, _, b, _, t, _, _ in _strict_in_arrival_order(d):
+        hour = dt.datetime.fromtimestamp(int(b.timestamp() // 3600) * 3600, tz=dt.timezone.utc)
+        row = hours.setdefault(hour, [0, 0, 0, 0, 0])
+        row[0] += 1
+        end = _window_end(t)
+        for k, delay in enumerate((0, 5, 30, 60)):
+            if prior is not None and end <= prior - dt.timedelta(seconds=delay):
+                row[k + 1] += 1
+        prior = t if prior is None else max(prior, t)
+    want = [(h, *v) for h, v in hours.items()]
+    got = [tuple(r) for r in lateness_jobs.late_delay_tuning(spark, d).collect()]
+    assert_same_rows(got, want, label="late_delay_tuning")
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_microbatch_replay_and_watermarks(spark, data_root, folder):
     d = f"{data_root}/{folder}"
