@@ -1,0 +1 @@
+"""Column expressions: payload decoding, two-decimal rounding, UTC time labels."""
