@@ -108,7 +108,9 @@ def _rank_ok(values, value, q, n):
     return bool(ranks) and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
 
 
-def test_approx_quantiles_within_rank_bounds(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_within_rank_bounds(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     arch = tables.archive(spark, sf001).toPandas()
     arch = arch[arch.event_time.notna()]
     med = archive_jobs.approx_window_median(spark, sf001).toPandas()
