@@ -173,7 +173,9 @@ def test_window_function_on_closed_stream_windows(spark):
     assert sorted(_rows(out), key=repr) == sorted(_rows(direct), key=repr)
 
 
-def test_publish_readings_round_trip(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_publish_readings_round_trip(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     messages = publish.publish_readings(spark, sf001)
     assert messages.filter(F.col("msg_key").isNotNull()).count() == 0
     decoded = decode_payload(
@@ -194,7 +196,9 @@ def test_publish_readings_round_trip(spark, sf001):
     assert keys == {("event_time", "humidity", "id", "temperature")}
 
 
-def test_export_results_json_parses_to_snapshot_rows(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_results_json_parses_to_snapshot_rows(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     exported = [json.loads(r[0]) for r in publish.export_results_json(spark, sf001).collect()]
     assert all(set(o) == {"window_time", "type_name", "avg_temperature", "median_humidity"} for o in exported)
     got = [(o["window_time"], o["type_name"], o["avg_temperature"], o["median_humidity"]) for o in exported]
