@@ -137,3 +137,8 @@ def test_window_function_runs_once_per_closed_window(spark, scratch_dir):
         query.stop()
     rows = spark.read.parquet(out).select("id", "reading_count", "temperature_min", "temperature_max", "humidity_median").collect()
     assert sorted(tuple(r) for r in rows) == [(1, 3, 20.0, 24.0, 50.0), (2, 2, 1.0, 3.0, 2.0)]
+
+
+def test_snapshot_restart_keeps_its_dimension_copy(spark, scratch_dir):
+    steps, _ = _run(spark, scratch_dir, "snapshot", restart_after=3)
+    assert steps == SNAPSHOT_STEPS
