@@ -119,10 +119,15 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
     telling = seen.where(F.col("t") >= MIN_EXAMPLES).select("word", ((F.col("t") - likely) / F.sqrt(likely + 1)).alias("excess"))
     chosen_words = telling.where(F.col("excess") > MIN_EXCESS).orderBy(F.desc("excess"), "word").limit(MAX_WORDS).collect()
     number = {bytes(r.word): i for i, r in enumerate(chosen_words)}
-    known = F.lit([bytearray(w) for w in number]).cast("array<binary>") if number else F.array().cast("array<binary>")
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [[number[w] for w in words if w in number] for words in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))], names=["toxic", "words"])
+
     found: dict[bool, list[np.ndarray]] = {True: [], False: []}
-    for row in sample.select("toxic", F.array_intersect("words", known).alias("words")).toLocalIterator():
-        found[row.toxic].append(np.array([number[bytes(w)] for w in row.words], np.int64))
+    for row in sample.select("toxic", "words").mapInArrow(numbered, "toxic boolean, words array<int>").collect():
+        found[row.toxic].append(np.array(row.words, np.int64))
     weights, bias = fit(found[True], found[False], len(number), prior)
     return Classifier({w: float(weights[i]) for w, i in number.items()}, float(bias))
 
