@@ -4,7 +4,7 @@ Every check runs in the JVM on built-in functions: ``try_parse_json`` keeps
 the JSON type of each field (number, string, boolean, null, ...), which the
 two parsing profiles need; ``json_object_keys`` lists top-level field names,
 repeats included; and wrapping the text in brackets and asking for the array
-length rejects trailing content after the first value.
+length, alone and with another element after it, rejects trailing content.
 
 A payload decodes to ``id int, event_time timestamp, temperature double,
 humidity double`` plus ``reason``: null for an accepted payload, else the
@@ -74,6 +74,29 @@ def _field_json(var: Column, name: str) -> Column:
     return F.to_json(F.try_variant_get(var, f"$.{name}", "variant"))
 
 
+def _one_value(text: Column) -> Column:
+    """Whether ``text`` is a single JSON value with nothing after it.
+
+    As the only element of an array it gives one element, and two when another
+    follows; text that closes the array early fails one of the two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
+
+
+def _known_fields(text: Column, var: Column) -> Column:
+    """The payload fields of an object that does not parse as a whole.
+
+    A name repeated inside an ignored field makes the variant parser give up;
+    here only the payload's own fields are parsed. ``bad`` is set for text that
+    is not JSON.
+    """
+    schema = ", ".join(f"{name} variant" for name in PAYLOAD_FIELDS) + ", bad string"
+    options = {"columnNameOfCorruptRecord": "bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.when(var.isNull(), F.from_json(text, schema, options))
+
+
 def _id_in_range(d: Column) -> Column:
     return (d > F.lit(-2147483649.0)) & (d < F.lit(2147483648.0))
 
@@ -96,7 +119,8 @@ def decode_payload(df: DataFrame, rules: PayloadRules, value_col: str = "msg_val
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
         F.try_parse_json(text).alias("_var"),
         F.json_object_keys(text).alias("_keys"),
-        F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1), F.lit(False)).alias("_single"),
+        _known_fields(text, F.try_parse_json(text)).alias("_own"),
+        _one_value(text).alias("_single"),
     )
     var, keys = c("_var"), c("_keys")
     fields = parsed.select(
@@ -104,13 +128,16 @@ def decode_payload(df: DataFrame, rules: PayloadRules, value_col: str = "msg_val
         "_null",
         "_utf8",
         "_single",
-        var.isNotNull().alias("_parsed"),
+        (var.isNotNull() | (keys.isNotNull() & c("_own").isNotNull() & c("_own.bad").isNull())).alias("_parsed"),
         keys.isNotNull().alias("_object"),
         F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False)).alias("_repeated"),
         F.coalesce(
             F.size(F.array_except(keys, F.array(*[F.lit(k) for k in PAYLOAD_FIELDS]))) > F.lit(0), F.lit(False)
         ).alias("_unknown"),
-        *[_field_json(var, name).alias(f"_j_{name}") for name in PAYLOAD_FIELDS],
+        *[
+            F.when(var.isNotNull(), _field_json(var, name)).otherwise(F.to_json(c(f"_own.{name}"))).alias(f"_j_{name}")
+            for name in PAYLOAD_FIELDS
+        ],
     )
 
     # A JSON string's text starts with a quote, a JSON number's with a digit
@@ -196,11 +223,10 @@ def field_names(msg_value: Column) -> Column:
     utf8_ok = F.coalesce(F.is_valid_utf8(text), F.lit(False))
     var = F.try_parse_json(text)
     keys = F.json_object_keys(text)
-    single_value = F.coalesce(
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1), F.lit(False)
-    )
+    own = _known_fields(text, var)
     repeated_key = F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False))
-    is_object = single_value & keys.isNotNull() & (var.isNotNull() | repeated_key)
+    is_json = var.isNotNull() | repeated_key | (own.isNotNull() & own["bad"].isNull())
+    is_object = _one_value(text) & keys.isNotNull() & is_json
     return F.when(
         msg_value.isNotNull() & utf8_ok & is_object,
         F.array_join(F.array_sort(F.array_distinct(keys)), ","),

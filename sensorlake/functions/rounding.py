@@ -21,8 +21,12 @@ _SPLITTER = 134217729.0
 
 
 def half_up_2(x: Column) -> Column:
-    """Round to two decimals, ties toward +infinity after scaling by 100."""
-    return F.floor(x * F.lit(100.0) + F.lit(0.5)).cast("double") / F.lit(100.0)
+    """Round to two decimals, ties toward +infinity after scaling by 100.
+
+    From 2**53 / 100 on, a double has no hundredths left and stays as it is.
+    """
+    rounded = F.floor(x * F.lit(100.0) + F.lit(0.5)).cast("double") / F.lit(100.0)
+    return F.when(F.abs(x) < F.lit(2.0**53 / 100), rounded).otherwise(x)
 
 
 def half_even_2(x: Column) -> Column:

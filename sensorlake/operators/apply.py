@@ -107,9 +107,7 @@ def apply_to_windows(readings: DataFrame, fn: WindowFunction, schema: str, secon
     between the JVM and Python, which dominates for small windows.
     """
     windowed = add_window(readings.filter(F.col("event_time").isNotNull()), seconds).select(*WINDOW_COLUMNS)
-    clustered = windowed.repartition(python_partitions(readings), "id", "window_start").sortWithinPartitions(
-        "id", "window_start"
-    )
+    clustered = windowed.repartition("id", "window_start").sortWithinPartitions("id", "window_start")
     return clustered.mapInArrow(lambda batches: _each_window(batches, fn), schema)
 
 
@@ -123,27 +121,28 @@ def _window_starts(table: pa.Table) -> np.ndarray:
     return np.flatnonzero(changed) + 1
 
 
+def _window_key(table: pa.Table, row: int) -> tuple:
+    return table.column("id")[row].as_py(), table.column("window_start")[row].as_py()
+
+
 def _each_window(batches: Iterator[pa.RecordBatch], fn: WindowFunction) -> Iterator[pa.RecordBatch]:
-    pending = None
+    # Pieces of the window still open; put together once, when it ends.
+    pieces: list[pa.Table] = []
+    key = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        if pending is not None:
-            table = pa.concat_tables([pending, table])
-        cuts = [0, *_window_starts(table).tolist()]
+        if not table.num_rows:
+            continue
+        cuts = [0, *_window_starts(table).tolist(), table.num_rows]
         for begin, end in zip(cuts, cuts[1:]):
-            yield from fn(table.slice(begin, end - begin)).to_batches()
-        pending = table.slice(cuts[-1])
-    if pending is not None and pending.num_rows:
-        yield from fn(pending).to_batches()
-
-
-def python_partitions(df: DataFrame) -> int:
-    """Partitions for a Python stage: the configured shuffle width, never
-    fewer than the cluster's cores. A fixed count keeps adaptive execution
-    from coalescing a small but CPU-heavy stage onto one Python worker."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+            if begin or _window_key(table, 0) != key:
+                if pieces:
+                    yield from fn(pa.concat_tables(pieces)).to_batches()
+                pieces = []
+            pieces.append(table.slice(begin, end - begin))
+        key = _window_key(table, table.num_rows - 1)
+    if pieces:
+        yield from fn(pa.concat_tables(pieces)).to_batches()
 
 
 def collect_windows(readings: DataFrame, seconds: int = 60, window_column: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Joining window results to the device-type dimension.
 
 Joins come after aggregation, so the fact side is already one row per
-(id, window). The dimension is broadcast only after its row count is
-checked against a bound; above the bound the planner keeps a shuffle join.
+(id, window). Whether the dimension is broadcast is the optimizer's choice, by
+its size in bytes.
 """
 
 from __future__ import annotations
@@ -10,24 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def with_processing_time(df: DataFrame) -> DataFrame:
     """Stamp rows with the processing time (fixed within a micro-batch), for
     audits of when a result was produced; joins do not need it."""
     return df.withColumn("proc_time", F.current_timestamp())
 
 
-def enrich(stats: DataFrame, dimension: DataFrame, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(stats: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
     """Attach ``type_name`` by id. An id listed twice gives two rows; with
     ``how="left"`` unmatched and null ids keep a null name."""
-    dim = broadcast_if_small(dimension.select("id", "type_name"), max_rows)
-    return stats.join(dim, on="id", how=how)
+    return stats.join(dimension.select("id", "type_name"), on="id", how=how)

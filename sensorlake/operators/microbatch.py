@@ -10,9 +10,10 @@ an end at or before the new watermark is emitted, once.
 Because the watermark never decreases, a window closes in the first batch
 whose watermark reaches its end. Each batch that raises the watermark closes
 exactly the window ends in (previous watermark, new watermark]; these
-intervals do not overlap, so a range join (on hour buckets) from window end
-to interval finds the closing batch. Only the per-batch table (one row per
-interval of broker time) is ordered globally.
+intervals do not overlap, so the closing batch of a window end is the next step
+of the watermark at or after it. Both running searches work in two levels,
+inside an hour and then over a table with one row per hour that occurs, so
+neither many batches nor an outlying event time costs more than its own rows.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from sensorlake.operators.windows import add_window, exact_median
 from sensorlake.sources.topic import dedupe_entries
 
 
-# Width of the buckets that match window ends to closing batches.
-CLOSING_BUCKET_SECONDS = 3600
+# Width of the buckets inside which batches and watermark steps are ordered.
+BUCKET_SECONDS = 3600
 
 
 @dataclass
@@ -42,6 +43,40 @@ def _interval(seconds: int):
     return F.expr(f"INTERVAL {int(seconds)} SECONDS")
 
 
+def _watermarks(per_batch: DataFrame, delay_seconds: int) -> DataFrame:
+    """``per_batch`` with the watermark before and after each batch."""
+    hourly = per_batch.withColumn("_hour", floor_to(F.col("batch_start"), BUCKET_SECONDS))
+    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hourly.groupBy("_hour").agg(F.max("_batch_max").alias("_hour_max"))
+    carried = hours.select("_hour", F.max("_hour_max").over(earlier_hours).alias("_carried"))
+    inside = Window.partitionBy("_hour").orderBy("batch_start")
+    before = F.max("_batch_max").over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.max("_batch_max").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    delay = _interval(delay_seconds)
+    return (
+        hourly.join(carried, on="_hour")
+        .withColumn("watermark_before", F.greatest("_carried", before) - delay)
+        .withColumn("watermark_after", F.greatest("_carried", after) - delay)
+        .drop("_hour", "_carried")
+    )
+
+
+def _closing_batches(batches: DataFrame, windows: DataFrame) -> DataFrame:
+    """(window_end, batch_start) for every window end that a batch closes."""
+    raised = F.col("watermark_before").isNull() | (F.col("watermark_after") > F.col("watermark_before"))
+    steps = batches.filter(raised).select(F.col("watermark_after").alias("_at"), F.col("batch_start").alias("_batch"))
+    ends = windows.select(F.col("window_end").alias("_at"), F.lit(None).cast("timestamp").alias("_batch")).distinct()
+    points = steps.union(ends).withColumn("_hour", floor_to(F.col("_at"), BUCKET_SECONDS))
+    # Later steps belong to later batches, so the next step is the lowest batch that follows.
+    following = Window.partitionBy("_hour").orderBy("_at", F.asc_nulls_first("_batch")).rowsBetween(1, Window.unboundedFollowing)
+    later_hours = Window.orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = points.groupBy("_hour").agg(F.min("_batch").alias("_first"))
+    later = hours.select("_hour", F.min("_first").over(later_hours).alias("_later"))
+    closing = points.withColumn("_next", F.min("_batch").over(following)).filter(F.col("_batch").isNull()).join(later, on="_hour")
+    found = closing.select(F.col("_at").alias("window_end"), F.coalesce("_next", "_later").alias("batch_start"))
+    return found.filter(F.col("batch_start").isNotNull())
+
+
 def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5, window_seconds: int = 60) -> Replay:
     """Replay ``readings`` (topic readings, copies allowed) as micro-batches.
 
@@ -56,17 +91,8 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
     per_batch = base.groupBy("batch_start").agg(
         F.max("event_time").alias("_batch_max"),
         F.count(F.lit(1)).alias("rows_in"),
-        F.min("window_end").alias("_batch_min_end"),
-        F.max("window_end").alias("_batch_max_end"),
-    )
-    in_order = Window.orderBy("batch_start")
-    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    batches = (
-        per_batch.withColumn("watermark_after", F.max("_batch_max").over(upto) - _interval(delay_seconds))
-        .withColumn("watermark_before", F.lag("watermark_after").over(in_order))
-        .withColumn("_first_end", F.min("_batch_min_end").over(Window.partitionBy()))
-        .withColumn("_last_end", F.max("_batch_max_end").over(Window.partitionBy()))
     )
+    batches = _watermarks(per_batch, delay_seconds)
 
     marked = base.join(batches.select("batch_start", "watermark_before"), on="batch_start").withColumn(
         "_dropped", F.coalesce(F.col("window_end") <= F.col("watermark_before"), F.lit(False))
@@ -79,29 +105,8 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
         exact_median("humidity").alias("_med"),
     )
 
-    # Each batch that raises the watermark closes the window ends in
-    # (watermark before, watermark after]. The intervals are expanded into
-    # the hour buckets they cover, limited to the span of window ends that
-    # readings have, and range-joined to the windows of the same hour; the
-    # expansion is counted in hours, so an outlying event time cannot blow it
-    # up.
-    hour = _interval(CLOSING_BUCKET_SECONDS)
-    lower = F.coalesce(F.col("watermark_before"), F.col("_first_end") - _interval(window_seconds))
-    first_bucket = floor_to(F.greatest(lower, F.col("_first_end") - hour), CLOSING_BUCKET_SECONDS)
-    last_bucket = floor_to(F.least(F.col("watermark_after"), F.col("_last_end")), CLOSING_BUCKET_SECONDS)
-    intervals = batches.filter(
-        F.col("watermark_before").isNull() | (F.col("watermark_after") > F.col("watermark_before"))
-    ).select(
-        F.col("batch_start").alias("_closing_batch"),
-        lower.alias("_after"),
-        F.col("watermark_after").alias("_upto"),
-        F.explode(F.when(first_bucket <= last_bucket, F.sequence(first_bucket, last_bucket, hour))).alias("_hour"),
-    )
-    keyed = stats.withColumn("_hour", floor_to(F.col("window_end"), CLOSING_BUCKET_SECONDS))
-    windows = keyed.join(intervals, on="_hour").filter(
-        (F.col("window_end") > F.col("_after")) & (F.col("window_end") <= F.col("_upto"))
-    ).select(
-        F.col("_closing_batch").alias("batch_start"),
+    windows = stats.join(_closing_batches(batches, stats), on="window_end").select(
+        "batch_start",
         "id",
         "window_end",
         "reading_count",

@@ -49,19 +49,20 @@ def resume(
     entries: DataFrame,
     commits: DataFrame,
     group_id: str,
-    process: Callable[[DataFrame], None],
+    process: Callable[[DataFrame], DataFrame],
     commit_log: str,
 ) -> DataFrame:
     """Resume ``group_id`` from its committed positions.
 
-    ``process`` receives the pending entries and must write its results;
-    only after it returns are the new positions appended to ``commit_log``,
-    so a failure before that point replays the same entries.
+    ``process`` receives the pending entries, writes them and returns what it
+    wrote. Only then are the new positions, taken from the written entries,
+    appended to ``commit_log``: a failure before that point replays the same
+    entries, and entries that arrive meanwhile are left to the next run.
     """
     pending = ops.pending_entries(commits, entries, group_id)
-    process(pending)
-    sinks.write_table(ops.next_positions(pending, group_id), posixpath.join(commit_log, "batch"))
-    return pending
+    written = process(pending)
+    ops.next_positions(written, group_id).write.mode("append").parquet(commit_log)
+    return written
 
 
 def resume_pending_messages(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
@@ -69,10 +70,11 @@ def resume_pending_messages(spark: SparkSession, data_dir: str, group_id: str =
     out = output_dir(spark, "resume_pending_messages")
     pending_path = posixpath.join(out, "pending")
 
-    def write_pending(pending: DataFrame) -> None:
+    def write_pending(pending: DataFrame) -> DataFrame:
         sinks.write_table(pending, pending_path)
+        return spark.read.parquet(pending_path)
 
-    resume(
+    return resume(
         spark,
         tables.topic(spark, data_dir),
         tables.commits(spark, data_dir),
@@ -80,4 +82,3 @@ def resume_pending_messages(spark: SparkSession, data_dir: str, group_id: str =
         write_pending,
         posixpath.join(out, "commits"),
     )
-    return spark.read.parquet(pending_path)

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.payload import STRICT, decode_payload, field_names
 from sensorlake.functions.timefmt import floor_to, seconds_between, utc_day
-from sensorlake.operators.enrich import broadcast_if_small
 from sensorlake.operators.median import two_pass_median
 from sensorlake.operators.windows import HOUR
 from sensorlake.sources import tables
-from sensorlake.sources.topic import ENTRY_KEY, dedupe_entries, spread_small_input, topic_readings
+from sensorlake.sources.topic import ENTRY_KEY, dedupe_entries, topic_readings
 
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def partition_skew(readings: DataFrame) -> DataFrame:
 
 def schema_audit(entries: DataFrame) -> DataFrame:
     """Entries per set of payload field names, with first and last broker time."""
-    narrow = spread_small_input(entries).select(*ENTRY_KEY, "broker_ts", field_names(F.col("msg_value")).alias("fields"))
+    narrow = entries.select(*ENTRY_KEY, "broker_ts", field_names(F.col("msg_value")).alias("fields"))
     return (
         dedupe_entries(narrow)
         .groupBy("fields")
@@ -109,7 +108,7 @@ def retries(entries: DataFrame) -> DataFrame:
 
 def throughput(entries: DataFrame) -> DataFrame:
     """Per (partition, broker hour): entries, bytes and strict-rule rejects."""
-    rows = spread_small_input(entries).withColumn("_bytes", F.coalesce(F.octet_length("msg_value"), F.lit(0)))
+    rows = entries.withColumn("_bytes", F.coalesce(F.octet_length("msg_value"), F.lit(0)))
     judged = decode_payload(rows, STRICT, keep=[*ENTRY_KEY, "broker_ts", "_bytes"]).select(
         *ENTRY_KEY, "broker_ts", "_bytes", F.col("reason").isNotNull().alias("_invalid")
     )
@@ -132,7 +131,7 @@ def unknown_ids(readings: DataFrame, dimension: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )
-    return per_id.join(broadcast_if_small(dimension.select("id")), on="id", how="left_anti")
+    return per_id.join(dimension.select("id"), on="id", how="left_anti")
 
 
 # Plausible physical ranges of a reading; values outside are sensor faults

@@ -6,10 +6,15 @@ null fields unless told otherwise.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 JSON_NULLS = {"ignoreNullFields": "false"}
+# Marks an attempt whose files are all in place; readers of folders skip names that start with "_".
+COMPLETE = "_COMPLETE"
 
 
 def json_record(*columns: str) -> Column:
@@ -17,24 +22,41 @@ def json_record(*columns: str) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_NULLS)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a completed write left its ``_SUCCESS`` marker in ``path``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders of the marker files that ``pattern`` finds, in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def completed(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the completed write of ``path``, if there is one."""
+    return next(iter(_glob(spark, posixpath.join(path, "attempt=*", COMPLETE))), None)
+
+
+def completed_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """For every folder in ``root`` with a completed write, its name and where the rows are."""
+    parts: dict[str, str] = {}
+    for found in _glob(spark, posixpath.join(root, "*", "attempt=*", COMPLETE)):
+        parts.setdefault(found.split("/")[-2], found)
+    return parts
 
 
 def write_once(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Write ``df`` to ``path`` unless a completed write is already there.
+    """Write ``df`` below ``path`` unless a completed write is already there.
 
     Used where a write may be replayed (a micro-batch after a restart, a
-    dimension version): a completed earlier write is kept and nothing is
-    removed; a failed attempt left only hidden temporary files, so the retry
-    appends the full output next to them.
+    dimension version). Every attempt has a folder of its own and is marked
+    when all its files are in place, so what a crash left behind is neither
+    read nor removed; readers go through ``completed`` or ``completed_parts``.
     """
-    if committed(df.sparkSession, path):
+    spark = df.sparkSession
+    if completed(spark, path):
         return
-    df.write.mode("append").options(**(options or {})).format(fmt).save(path)
+    attempt = posixpath.join(path, f"attempt={uuid.uuid4().hex}")
+    df.write.options(**(options or {})).format(fmt).save(attempt)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt, COMPLETE)
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
@@ -51,15 +73,6 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def kafka_sink_options(bootstrap_servers: str, topic: str, checkpoint: str) -> dict[str, str]:
-    """Options of a keyless Kafka result sink (``format("kafka")``)."""
-    return {
-        "kafka.bootstrap.servers": bootstrap_servers,
-        "topic": topic,
-        "checkpointLocation": checkpoint,
-    }
-
-
 def write_kafka(records: DataFrame, options: dict[str, str]) -> None:
     """Publish ``key``/``value`` rows to Kafka (at least once)."""
     records.write.format("kafka").options(**options).save()

@@ -39,25 +39,6 @@ def rules_for(profile: str | PayloadRules) -> PayloadRules:
     return PROFILES[profile]
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Payload decoding is CPU-bound and runs where the rows are read. A large
-    topic is read as many splits and is left alone; a small one (a single
-    Parquet row group, say) would decode on one core, so its rows are dealt
-    round-robin across the cores first.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the RDD layer keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def decode_entries(
     entries: DataFrame,
     profile: str | PayloadRules,
@@ -72,7 +53,7 @@ def decode_entries(
     """
     rules = rules_for(profile)
     keep = list(keep) + (["msg_value"] if keep_text else [])
-    decoded = decode_payload(spread_small_input(entries), rules, keep=keep)
+    decoded = decode_payload(entries, rules, keep=keep)
     if not keep_text:
         return decoded
     reason = F.col("reason")

@@ -59,12 +59,13 @@ class StreamJob:
 
 
 def topic_file_stream(spark: SparkSession, folder: str, file_glob: str = "sensor_messages.parquet") -> DataFrame:
-    """Stream landed topic entries from Parquet files in ``folder``."""
-    return (
-        spark.readStream.schema(schemas.TOPIC_ENTRY)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    """Stream landed topic entries from what ``file_glob`` names in ``folder``: files, or folders of files.
+
+    The last letter is put as a pattern, because a stream takes a single file
+    only where a pattern finds it.
+    """
+    pattern = file_glob if "*" in file_glob else f"{file_glob[:-1]}[{file_glob[-1]}]"
+    return spark.readStream.schema(schemas.TOPIC_ENTRY).parquet(posixpath.join(folder, pattern))
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, group_prefix: str, starting: str = "latest") -> DataFrame:
@@ -117,12 +118,9 @@ def window_stream(entries: DataFrame, prof: Profile, delay_seconds: int, window_
 def frozen_dimension(spark: SparkSession, read_dimension: DimensionReader, checkpoint: str) -> DimensionReader:
     """Read the dimension once and keep the copy beside the checkpoint."""
     copy = posixpath.join(checkpoint, "dimension_copy")
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(copy)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        sinks.write_table(read_dimension().select("id", "type_name"), copy)
-    frozen = spark.read.parquet(copy)
+    if not sinks.completed(spark, copy):
+        sinks.write_once(read_dimension().select("id", "type_name"), copy)
+    frozen = spark.read.schema(schemas.DEVICE_TYPE).parquet(sinks.completed(spark, copy))
     return lambda: frozen
 
 
@@ -233,7 +231,10 @@ def start_window_function(
 def read_results(spark: SparkSession, output: str, profile: str | Profile = "lookup") -> DataFrame:
     prof = resolve_profile(profile)
     schema = schemas.LOOKUP_RESULT if prof.label == "time" else schemas.SNAPSHOT_RESULT
-    return spark.read.schema(schema).json(posixpath.join(output, "results")).select(*schema.fieldNames())
+    parts = sinks.completed_parts(spark, posixpath.join(output, "results"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(list(parts.values())).select(*schema.fieldNames())
 
 
 def run_available(spark: SparkSession, data_dir: str, profile: str | Profile) -> DataFrame:

@@ -378,3 +378,23 @@ def test_archive_filter_reaches_the_scan(spark, sf001):
     assert any("IsNotNull(event_time)" in p for p in pushed)
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert "struct<id:int,event_time:timestamp,temperature:double,humidity:double>" in schemas
+
+
+def test_text_after_a_payload_and_repeats_inside_extra_fields(spark):
+    from sensorlake.functions.payload import LENIENT, STRICT, decode_payload
+
+    good = '{"id": 7, "event_time": "2026-06-06 09:41:17", "temperature": 21.83, "humidity": 57.4%s}'
+    # Deliberately broken or odd payloads, made up for the test.
+    texts = [good % "", good % "" + "] junk", good % "" + "],[1", good % ', "x": {"a": 1, "a": 2}']
+    rows = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "n int, msg_value binary")
+    reasons = {r.name: [x.reason for x in decode_payload(rows, r, keep=["n"]).orderBy("n").collect()] for r in (STRICT, LENIENT)}
+    assert reasons == {"strict": [None, "not_json", "not_json", "unknown_field"], "lenient": [None, "not_json", "not_json", None]}
+
+
+def test_deleting_the_last_type_leaves_an_empty_dimension(spark, scratch_dir):
+    from sensorlake.plans.dimension_jobs import DimensionStore
+
+    store = DimensionStore(spark, f"{scratch_dir}/last")
+    store.initialise(spark.createDataFrame([(1, "only")], "id int, type_name string"))
+    log = spark.createDataFrame([(5, 1, "d", None, None)], "lsn long, id int, op string, type_name string, changed_at timestamp")
+    assert store.apply(log).count() == 0 and store.position() == 5

@@ -90,4 +90,15 @@ def test_write_once_keeps_a_completed_write(spark, scratch_dir):
     first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, type_name string")
     sinks.write_once(first, path)
     sinks.write_once(spark.createDataFrame([(9, "z")], "id int, type_name string"), path)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b")]
+    assert sorted(tuple(r) for r in spark.read.parquet(sinks.completed(spark, path)).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_write_once_ignores_what_a_crash_left(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "results")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, type_name string")
+    # An attempt that stopped after some files were visible, made up here.
+    rows.write.parquet(os.path.join(root, "batch=3", "attempt=0"))
+    assert sinks.completed_parts(spark, root) == {}
+    sinks.write_once(rows, os.path.join(root, "batch=3"))
+    parts = sinks.completed_parts(spark, root)
+    assert list(parts) == ["batch=3"] and spark.read.parquet(*parts.values()).count() == 2

@@ -142,3 +142,20 @@ def test_window_function_runs_once_per_closed_window(spark, scratch_dir):
 def test_snapshot_restart_keeps_its_dimension_copy(spark, scratch_dir):
     steps, _ = _run(spark, scratch_dir, "snapshot", restart_after=3)
     assert steps == SNAPSHOT_STEPS
+
+
+def test_topic_stored_as_a_folder_gives_the_same_results(spark, data_root, scratch_dir):
+    one_file = os.path.join(data_root, "sf0.001")
+    for name in ("sensor_messages", "device_types"):
+        spark.read.parquet(f"{one_file}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.lookup_stream, jobs.snapshot_stream):
+        results = [sorted(map(repr, job(spark, d).collect())) for d in (one_file, scratch_dir)]
+        assert results[0] == results[1] and results[0]
+
+
+def test_half_written_dimension_copy_is_not_used(spark, scratch_dir):
+    types = spark.createDataFrame([(1, "v1")], "id int, type_name string")
+    os.makedirs(os.path.join(scratch_dir, "dimension_copy", "attempt=0"))  # a copy that a crash interrupted
+    for _ in range(2):
+        frozen = jobs.frozen_dimension(spark, lambda: types, scratch_dir)
+        assert [tuple(r) for r in frozen().collect()] == [(1, "v1")]
