@@ -354,15 +354,15 @@ def test_microbatch_replay_with_outlying_event_times(spark):
     from sensorlake.operators import microbatch
 
     base = dt.datetime(2026, 6, 6, 12, 0, tzinfo=UTC)
-    # Invented readings; two carry event times decades away from the rest.
+    # Invented readings; two carry event times at the ends of the calendar.
     rows = []
     for n in range(60):
         arrival = base + dt.timedelta(seconds=7 * n)
         event = arrival - dt.timedelta(seconds=n % 4)
         if n == 20:
-            event = dt.datetime(2061, 1, 1, tzinfo=UTC)
+            event = dt.datetime(9999, 1, 1, tzinfo=UTC)
         if n == 30:
-            event = dt.datetime(1999, 1, 1, tzinfo=UTC)
+            event = dt.datetime(1, 1, 2, tzinfo=UTC)
         rows.append((0, n, arrival, n % 3, event, float(n), 50.0))
     df = spark.createDataFrame(
         rows,

@@ -317,3 +317,24 @@ def test_late_corrections(spark, data_root, folder):
         )
     got = [tuple(r) for r in lateness_jobs.late_corrections(spark, d).collect()]
     assert_same_rows(got, want, {4: 0.0100001, 7: 0.0100001}, label="late_corrections")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_comparisons_agree_with_the_jobs_they_compare(spark, data_root, folder):
+    from sensorlake.plans import comparisons
+
+    d = f"{data_root}/{folder}"
+    both = comparisons.job_results_comparison(spark, d).toPandas()
+    assert not both.duplicated(["id", "window_end"]).any()
+    types = spark.read.parquet(f"{d}/device_types.parquet").toPandas()
+    rows_per_id = types.groupby("id").size()
+    lookup = both[both.status != "snapshot_only"]
+    assert lookup.id.map(rows_per_id).sum() == replay.lookup_topic_replay(spark, d).count()
+    seen = comparisons.dimension_change_visibility(spark, d).toPandas()
+    assert set(zip(lookup.id, lookup.window_end)) <= set(zip(seen.id, seen.window_end))
+    assert (seen.snapshot_rows == seen.id.map(rows_per_id).fillna(0)).all()
+    assert seen.name_differs[seen.live_rows != seen.snapshot_rows].all()
+    board = comparisons.type_status_board(spark, d).toPandas()
+    assert len(board) == len(types) and board.silent_seconds.min() >= 0
+    drift = comparisons.baseline_drift_report(spark, d).toPandas()
+    assert not drift.duplicated(["id", "hour"]).any() and drift.live_count.min() > 0
