@@ -11,7 +11,8 @@ import duckdb
 TABLES = (
     "sensor_messages",
     "reading_archive",
-    "window_partials", "archive_partials",
+    "window_partials",
+    "archive_partials",
     "consumer_offsets",
     "device_types",
     "device_type_log",
