@@ -124,6 +124,15 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     return np.argsort(ranks, kind="stable")
 
 
+def _eight_bytes(data: np.ndarray, beyond: int) -> np.ndarray:
+    """At every place, the next eight bytes as one little-endian number; zeros follow the data."""
+    padded = np.concatenate((data, np.zeros(beyond + 16 - len(data) % 8, np.uint8)))
+    words = np.empty(len(padded) - 8, np.uint64)
+    for i in range(8):
+        words[i::8] = padded[i : i + (len(padded) - 8 - i + 7) // 8 * 8].view("<u8")
+    return words
+
+
 def common_prefixes(data: np.ndarray, left: np.ndarray, starts: np.ndarray, order: np.ndarray, most: int = WIDTH) -> np.ndarray:
     """For every place in ``order``, the bytes it shares with the place before it, up to ``most``.
 
@@ -131,7 +140,7 @@ def common_prefixes(data: np.ndarray, left: np.ndarray, starts: np.ndarray, orde
     shared length falls by one at most, so only what is new is compared, eight
     bytes at a time.
     """
-    words = np.lib.stride_tricks.sliding_window_view(np.concatenate((data, np.zeros(most + 8, np.uint8))), 8)
+    words = _eight_bytes(data, most)
     before = np.full(len(data), -1)
     before[order[1:]] = order[:-1]
     shared = np.zeros(len(data), np.int64)
@@ -142,10 +151,11 @@ def common_prefixes(data: np.ndarray, left: np.ndarray, starts: np.ndarray, orde
         length = np.minimum(np.maximum(held - 1, 0), limit)
         going = np.flatnonzero(length < limit)
         while len(going):
-            same = words[here[going] + length[going]] == words[other[going] + length[going]]
-            all_same = same.all(axis=1)
-            length[going] += np.where(all_same, 8, np.argmin(same, axis=1))
-            going = going[all_same & (length[going] < limit[going])]
+            reached = length[going]
+            differ = words[here[going] + reached] ^ words[other[going] + reached]
+            # The zero bits below the lowest one that differs; 64 if none does.
+            length[going] = reached = reached + (np.bitwise_count(~differ & (differ - 1)) >> 3)
+            going = going[(differ == 0) & (reached < limit[going])]
         held = shared[here] = np.minimum(length, limit)
         on = left[here] > 1
         here, held = here[on] + 1, held[on]
