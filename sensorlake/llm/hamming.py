@@ -63,7 +63,8 @@ def top_k(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFram
             turned = F.col("value").bitwiseXOR(F.expr("shiftleft(1, bit)"))
             probes = probes.select("query", "segment", turned.alias("value"), F.col("bit").alias("last"))
         apart = F.transform(F.arrays_zip(F.col("query").alias("a"), F.col("code").alias("b")), lambda p: F.bit_count(p["a"].bitwiseXOR(p["b"])))
-        seen = probes.join(entries, ["segment", "value"]).withColumn("apart", apart)
+        # The optimizer sees how small the queries are, not how many values they probe; a broadcast would not fit.
+        seen = probes.hint("merge").join(entries, ["segment", "value"]).withColumn("apart", apart)
         # A code comes up in every segment within the radius; it counts in its nearest, first one.
         seen = seen.where((F.array_min("apart") == radius) & (F.array_position("apart", F.lit(radius)) == F.col("segment") + 1))
         distance = F.aggregate("apart", F.lit(0), lambda a, b: a + b)
