@@ -8,14 +8,19 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.session import output_dir
 
+LIBRARY = str(Path(__file__).resolve().parents[2])
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    # Python workers look for this library where the driver has it, unless told otherwise.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", LIBRARY)
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
