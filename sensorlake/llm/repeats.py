@@ -8,9 +8,11 @@ removed. Each such string (a window) is filed under an anchor: its piece of
    runs are equal, all their windows are repeated. This settles the inside of
    shared passages, however many documents hold them.
 2. Different runs under one anchor may still share windows, at the ends of a
-   shared passage. Their texts are put into shards by anchor; each shard gets a
-   suffix array (Larsson-Sadakane refinement) and common prefixes (Kasai), which
-   show the repeated windows.
+   shared passage. Every window holds one of four pieces of ``INNER`` bytes that
+   lie around its anchor, so runs that share none of theirs are done. The texts
+   of the others are put into shards by anchor; each shard gets a suffix array
+   (Larsson-Sadakane refinement) and common prefixes (Kasai), which show the
+   repeated windows.
 3. The runs of a crowded anchor are spread over several shards. A window that
    stands alone in its own shard is matched with the others by its digest.
 """
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,9 @@ from sensorlake.llm.tables import documents, keep, text_rows
 
 WIDTH = 400
 GRAM = 64
+#: Steps by which the pieces around an anchor lie apart, and their length.
+STEP = (WIDTH - GRAM) // 4
+INNER = WIDTH - STEP
 #: Bytes of text in one suffix array.
 SHARD_BYTES = 2 << 20
 #: Runs under one anchor that one shard takes; more are spread over several.
@@ -72,10 +78,11 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:n], forward[width - 1 : width - 1 + n])
 
 
-def window_runs(text: bytes) -> list[tuple[int, int, int, int]]:
-    """(anchor, run hash, start, end) of all runs of windows; the end is that of the last window.
+def window_runs(text: bytes) -> list[tuple[int, int, int, int, list[int]]]:
+    """(anchor, run hash, start, end, inner hashes) of all runs of windows; the end is that of the last window.
 
-    A text shorter than a window has none.
+    The inner hashes are those of the up to four pieces around the anchor that
+    lie in the run. A text shorter than a window has no runs.
     """
     out = []
     for begin in range(0, max(len(text) - WIDTH + 1, 0), PIECE):
@@ -85,13 +92,40 @@ def window_runs(text: bytes) -> list[tuple[int, int, int, int]]:
         low = sliding_minimum(grams >> np.uint64(24) << np.uint64(24) | place, WIDTH - GRAM + 1)
         starts = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
         ends = np.append(starts[1:], len(low)) + WIDTH - 1
-        anchors = grams[low[starts] & np.uint64((1 << 24) - 1)].view(np.int64)
-        for anchor, a, b in zip(anchors.tolist(), starts.tolist(), ends.tolist()):
+        places = (low[starts] & np.uint64((1 << 24) - 1)).astype(np.int64)
+        anchors = grams[places].view(np.int64)
+        wide = rolling_hashes(np.frombuffer(piece, np.uint8), INNER)
+        at = places[:, None] - STEP * np.arange(4)
+        inside = (at >= starts[:, None]) & (at + INNER <= ends[:, None])
+        # 30 bits of the hash and the number of the piece.
+        inner = (wide[np.where(inside, at, 0)] >> np.uint64(34) << np.uint64(2) | np.arange(4, dtype=np.uint64)).astype(np.uint32).view(np.int32)
+        for anchor, a, b, hashes, held in zip(anchors.tolist(), starts.tolist(), ends.tolist(), inner.tolist(), inside.tolist()):
             whole = xxhash.xxh3_64_intdigest(piece[a:b])
-            out.append((anchor, whole - (1 << 64) if whole >> 63 else whole, begin + a, begin + b))
+            out.append((anchor, whole - (1 << 64) if whole >> 63 else whole, begin + a, begin + b, list(compress(hashes, held))))
     return out
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` (not negative) in ascending order, ties as given, and the keys in that order.
+
+    Key and place are sorted as one number where that fits into 63 bits, which
+    is many times faster than sorting places by their keys.
+    """
+    n = len(keys)
+    if n and int(keys.max()) < (1 << 63) // n - 1:
+        keys, order = np.divmod(np.sort(keys * n + np.arange(n)), n)
+        return order, keys
+    order = np.argsort(keys, kind="stable")
+    return order, keys[order]
+
+
+def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted values, where the run of equal ones around each begins, and whether there are others in it."""
+    like_before = np.concatenate(([False], values[1:] == values[:-1]))
+    start = np.maximum.accumulate(np.where(like_before, 0, np.arange(len(values))))
+    return start, like_before | np.append(like_before[1:], False)
+
+
 def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     """All places sorted by what follows them in their text; ``left`` is how much that is.
 
@@ -100,28 +134,32 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     before; a place that stands alone keeps its rank and is not sorted again.
     Where a text ends, it sorts first; equal ends stay in their given order.
     """
-    first = np.zeros(len(data), np.int64)
-    for i in range(7):
-        letter = np.zeros(len(data), np.int64)
-        letter[: len(data) - i] = data[i:].astype(np.int64) + 1
-        first = first * 257 + np.where(left > i, letter, 0)
-    _, group, sizes = np.unique(first, return_inverse=True, return_counts=True)
-    ranks = (np.cumsum(sizes) - sizes)[group]
-    places, known = np.flatnonzero((sizes[group] > 1) & (left >= 7)), 7
+    n = len(data)
+    letters = np.cumsum(np.bincount(data, minlength=256) > 0)
+    base = int(letters[-1]) + 1
+    known = max(1, int(np.log(2.0**62 / n) / np.log(base)))  # letters that one sortable number holds
+    codes, first = letters[data], np.zeros(n, np.int64)
+    for i in range(known):
+        letter = np.zeros(n, np.int64)
+        letter[: max(n - i, 0)] = codes[i:]
+        first = first * base + np.where(left > i, letter, 0)
+    places, first = _sorted(first)
+    ranks, (start, shared) = np.empty(n, np.int64), _groups(first)
+    ranks[places] = start
+    places = places[shared]
+    places = places[left[places] >= known]
     while len(places):
         old = ranks[places]
+        old_start, _ = _groups(old)
+        group = np.cumsum(old_start == np.arange(len(places))) - 1
         ended = left[places] <= known
-        keys = old * np.int64(len(data) + 1) + np.where(ended, 0, ranks[np.where(ended, 0, places + known)] + 1)
-        order = np.argsort(keys, kind="stable")
-        places, old, keys, ended = places[order], old[order], keys[order], ended[order]
-        at = np.arange(len(places))
-        new_key = np.concatenate(([True], keys[1:] != keys[:-1]))
-        new_group = np.concatenate(([True], old[1:] != old[:-1]))
-        start = np.maximum.accumulate(np.where(new_key, at, 0))
-        ranks[places] = old + start - np.maximum.accumulate(np.where(new_group, at, 0))
-        places = places[(np.bincount(start, minlength=len(places))[start] > 1) & ~ended]
+        order, keys = _sorted(group * (n + 1) + np.where(ended, 0, ranks[np.where(ended, 0, places + known)] + 1))
+        places, ended, (start, shared) = places[order], ended[order], _groups(keys)
+        # Sorting happens inside the old groups, so their own starts stay where they are.
+        ranks[places] = old + start - old_start
+        places = places[shared & ~ended]
         known *= 2
-    return np.argsort(ranks, kind="stable")
+    return _sorted(ranks)[0]
 
 
 def _eight_bytes(data: np.ndarray, beyond: int) -> np.ndarray:
@@ -183,7 +221,7 @@ def spans_of(windows: np.ndarray, width: int = WIDTH) -> list[tuple[int, int]]:
 
 
 DOC = ["doc_id", "text_hash"]
-_RUNS = "doc_id long, text_hash long, anchor long, run long, start int, end int"
+_RUNS = "doc_id long, text_hash long, anchor long, run long, start int, end int, inner array<int>"
 _FOUND = "doc_id long, text_hash long, anchor long, digest long, start int, end int"
 
 
@@ -191,11 +229,11 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in text_rows(batches):
         runs = [window_runs(t.encode()) for t in texts]
         row = np.repeat(np.arange(len(texts)), [len(r) for r in runs])
-        columns = np.array([r for rs in runs for r in rs], np.int64).reshape(-1, 4).T
+        columns = list(zip(*(r for rs in runs for r in rs))) or [()] * 5
         fixed = [part.column(0).take(pa.array(row)), part.column(2).take(pa.array(row))]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32())]
         yield pa.RecordBatch.from_arrays(
-            [*fixed, *(pa.array(c, t) for c, t in zip(columns, types))], names=[*DOC, "anchor", "run", "start", "end"]
+            [*fixed, *(pa.array(c, t) for c, t in zip(columns, types))], names=[*DOC, "anchor", "run", "start", "end", "inner"]
         )
 
 
@@ -240,13 +278,17 @@ def repeated_spans(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     runs = keep(texts.mapInArrow(_find_runs, _RUNS), "repeats-runs")
     often = runs.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = keep(runs.join(often, "anchor", "left_semi"), "repeats-shared")
-    first = F.min(F.struct(*DOC, "start", "end")).alias("first")
+    first = F.min(F.struct(*DOC, "start", "end", "inner")).alias("first")
     different = keep(shared.groupBy("anchor", "run").agg(F.count("*").alias("n"), first), "repeats-different")
     whole = shared.join(different.where("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi").select(*DOC, "start", "end")
 
-    mixed = different.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1")
+    inner = different.select("anchor", "run", F.explode("first.inner").alias("inner"))
+    met = inner.groupBy("anchor", "inner").count().where("count > 1").select("anchor", "inner")
+    meeting = inner.join(met, ["anchor", "inner"], "left_semi").select("anchor", "run").distinct()
+    candidates = keep(different.join(meeting, ["anchor", "run"], "left_semi"), "repeats-candidates")
+    mixed = candidates.groupBy("anchor").agg(F.count("*").alias("runs"))
     parts = F.ceil(F.col("runs") / crowded).cast("int")
-    open_runs = different.join(mixed, "anchor").withColumn("parts", parts)
+    open_runs = candidates.join(mixed, "anchor").withColumn("parts", parts)
     wanted = open_runs.groupBy("first.doc_id", "first.text_hash").agg(
         F.collect_list(
             F.struct(
