@@ -8,7 +8,7 @@ watermark; a reading behind the watermark still counts while its window is
 open.
 
 The running maximum is computed in levels so no task orders more than one
-arrival bucket: the maximum of every fine (ten-second) bucket, prefix maxima
+arrival bucket: the maximum of every fine (one-second) bucket, prefix maxima
 of fine buckets inside each coarse (one-hour) bucket, prefix maxima over the
 coarse buckets, then a running maximum inside each fine bucket. The bucket
 tables are joined back plainly: adaptive execution sees their real size at
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.rounding import half_up_2
 from sensorlake.functions.timefmt import floor_to
-from sensorlake.operators.windows import add_window, exact_median
+from sensorlake.operators.windows import add_window
 from sensorlake.sources.topic import dedupe_entries
 
 # Arrival buckets of broker time: rows are ordered only inside a fine bucket;
 # fine-bucket maxima are ordered inside a coarse bucket; only the coarse
 # table (one row per coarse bucket) is ordered as a whole.
-FINE_BUCKET_SECONDS = 10
+FINE_BUCKET_SECONDS = 1
 COARSE_BUCKET_SECONDS = 3600
 
 
@@ -78,10 +78,14 @@ def mark_late(
 
 def window_corrections(marked: DataFrame, delay: int = 5, round2=None) -> DataFrame:
     """Per (id, window) that lost late readings: what a stream emitted (its
-    on-time readings) next to the full result."""
+    on-time readings) next to the full result.
+
+    ``marked`` is read twice, so that only windows with late readings are
+    aggregated; pass a written table."""
     r = round2 or half_up_2
     late = F.col(f"late_{delay}s")
-    prepared = marked.withColumns(
+    lost = marked.filter(late).select("id", "window_end").distinct()
+    prepared = marked.join(lost, ["id", "window_end"], "left_semi").withColumns(
         {
             "_t_on": F.when(~late, F.col("temperature")),
             "_h_on": F.when(~late, F.col("humidity")),
@@ -91,12 +95,12 @@ def window_corrections(marked: DataFrame, delay: int = 5, round2=None) -> DataFr
         F.count(F.when(late, F.lit(1))).alias("late_count"),
         F.count(F.when(~late, F.lit(1))).alias("emitted_count"),
         F.avg("_t_on").alias("_e_avg"),
-        exact_median("_h_on").alias("_e_med"),
+        F.median("_h_on").alias("_e_med"),
         F.count(F.lit(1)).alias("full_count"),
         F.avg("temperature").alias("_f_avg"),
-        exact_median("humidity").alias("_f_med"),
+        F.median("humidity").alias("_f_med"),
     )
-    return stats.filter(F.col("late_count") > 0).select(
+    return stats.select(
         "id",
         "window_end",
         "late_count",

@@ -1,6 +1,6 @@
 """Exact medians of continuous values without holding a group in one buffer.
 
-The one-pass median (``operators.windows.exact_median``) keeps a
+The one-pass median (``F.median``) keeps a
 value-to-count map per group, which is small when values repeat (humidity
 in hundredths) but grows with the rows when nearly every value is distinct
 (delays in microseconds). For such values the median is found by selection

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.rounding import half_up_2
 from sensorlake.functions.timefmt import floor_to
-from sensorlake.operators.windows import add_window, exact_median
+from sensorlake.operators.windows import add_window
 from sensorlake.sources.topic import dedupe_entries
 
 
@@ -102,7 +102,7 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
     stats = kept.groupBy("id", "window_end").agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.avg("temperature").alias("_avg"),
-        exact_median("humidity").alias("_med"),
+        F.median("humidity").alias("_med"),
     )
 
     windows = stats.join(_closing_batches(batches, stats), on="window_end").select(

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.timefmt import floor_to
 from sensorlake.operators.sequences import range_bucket
+from sensorlake.operators.windows import DAY
 
 # Offsets per range bucket when counting entries after a position.
 OFFSET_BUCKET = 1_000_000
@@ -22,17 +24,20 @@ def rewinds(commits: DataFrame) -> DataFrame:
     """Commits that move a partition's position backwards.
 
     Commits of one (group, partition) are ordered by time, then offset.
-    Identical repeated commits never count as a rewind.
+    Identical repeated commits never count as a rewind. Only the commits of one
+    day are ordered together; the first commit of a day follows the last one of
+    the day before it that has any.
     """
-    order = Window.partitionBy("group_id", "kafka_partition").orderBy("committed_at", "committed_offset")
+    keys = ["group_id", "kafka_partition"]
+    commit = F.struct("committed_at", "committed_offset")
+    daily = commits.select(*keys, commit.alias("commit"), floor_to(F.col("committed_at"), DAY).alias("day"))
+    in_day = Window.partitionBy(*keys, "day").orderBy("commit")
+    inside = daily.select(*keys, "commit", F.lag("commit").over(in_day).alias("previous"))
+    ends = daily.groupBy(*keys, "day").agg(F.min("commit").alias("commit"), F.max("commit").alias("last"))
+    across = ends.select(*keys, "commit", F.lag("last").over(Window.partitionBy(*keys).orderBy("day")).alias("previous"))
     return (
-        commits.select(
-            "group_id",
-            "kafka_partition",
-            "committed_at",
-            "committed_offset",
-            F.lag("committed_offset").over(order).alias("previous_offset"),
-        )
+        inside.unionByName(across)
+        .select(*keys, "commit.*", F.col("previous.committed_offset").alias("previous_offset"))
         .filter(F.col("committed_offset") < F.col("previous_offset"))
         .withColumn("rewound", F.col("previous_offset") - F.col("committed_offset"))
     )
@@ -54,44 +59,43 @@ def positions(commits: DataFrame) -> DataFrame:
 def lag_report(commits: DataFrame, entries: DataFrame, bucket_width: int = OFFSET_BUCKET) -> DataFrame:
     """Per (group, partition): position, log end and unread distinct offsets.
 
-    Distinct offsets are counted per (partition, range bucket); a position's
-    lag is the count of whole buckets above its own bucket plus the offsets
-    at or above it inside its own bucket.
+    Positions are sorted in among the distinct offsets of their (partition,
+    range bucket), highest first: a position's lag is the number of offsets
+    met before it, plus the offsets of all higher buckets. The topic is read
+    once, and no offset is repeated per group.
     """
-    pos = positions(commits).withColumn("_b", range_bucket(F.col("committed_offset"), bucket_width))
-    offsets = entries.select("kafka_partition", "kafka_offset").withColumn(
-        "_b", range_bucket(F.col("kafka_offset"), bucket_width)
+    bucket = ["kafka_partition", "bucket"]
+    offsets = entries.select("kafka_partition", F.col("kafka_offset").alias("at"), F.lit(None).alias("position"))
+    held = positions(commits)
+    position = F.struct("group_id", "committed_offset", "last_commit_at")
+    marks = held.select("kafka_partition", F.col("committed_offset").alias("at"), position.alias("position"))
+    is_offset = F.col("position").isNull().cast("int")
+    both = offsets.unionByName(marks).withColumn("bucket", range_bucket(F.col("at"), bucket_width)).repartition(*bucket)
+    both = both.dropDuplicates([*bucket, "at", "position"]).withColumn("is_offset", is_offset)
+
+    downwards = Window.partitionBy(*bucket).orderBy(F.desc("at"), F.desc("is_offset"))
+    unread = F.sum("is_offset").over(downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    buckets = both.withColumn("unread", unread).groupBy(*bucket).agg(
+        F.sum("is_offset").alias("n"),
+        F.max(F.when(F.col("is_offset") == 1, F.col("at"))).alias("newest"),
+        # One per consumer group at most.
+        F.collect_list(F.when(F.col("is_offset") == 0, F.struct("position", "unread"))).alias("found"),
     )
-    per_bucket = (
-        offsets.groupBy("kafka_partition", "_b")
-        .agg(F.count_distinct("kafka_offset").alias("_n"), F.max("kafka_offset").alias("_max"))
-    )
-    end = per_bucket.groupBy("kafka_partition").agg((F.max("_max") + F.lit(1)).alias("end_offset"))
-
-    above = (
-        per_bucket.join(pos.select("group_id", "kafka_partition", F.col("_b").alias("_pb")), on="kafka_partition")
-        .filter(F.col("_b") > F.col("_pb"))
-        .groupBy("group_id", "kafka_partition")
-        .agg(F.sum("_n").alias("_above"))
-    )
-    inside = (
-        offsets.join(pos.select("group_id", "kafka_partition", "_b", "committed_offset"), on=["kafka_partition", "_b"])
-        .filter(F.col("kafka_offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "kafka_partition")
-        .agg(F.count_distinct("kafka_offset").alias("_inside"))
+    partition = Window.partitionBy("kafka_partition")
+    higher = partition.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = buckets.select(
+        "kafka_partition",
+        F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("above"),
+        (F.max("newest").over(partition) + 1).alias("end_offset"),
+        "found",
     )
-    return (
-        pos.join(end, on="kafka_partition", how="left")
-        .join(above, on=["group_id", "kafka_partition"], how="left")
-        .join(inside, on=["group_id", "kafka_partition"], how="left")
-        .select(
-            "group_id",
-            "kafka_partition",
-            "committed_offset",
-            "last_commit_at",
-            "end_offset",
-            (F.coalesce(F.col("_above"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0))).cast("bigint").alias("lag"),
-        )
+    return placed.select("kafka_partition", "above", "end_offset", F.inline("found")).select(
+        "position.group_id",
+        "kafka_partition",
+        "position.committed_offset",
+        "position.last_commit_at",
+        "end_offset",
+        (F.col("above") + F.col("unread")).cast("bigint").alias("lag"),
     )
 
 

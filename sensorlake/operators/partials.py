@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.timefmt import floor_to
-from sensorlake.operators.windows import HOUR, exact_median
+from sensorlake.operators.windows import HOUR
 
 
 def _merge(partials: DataFrame, keys: list[str]) -> DataFrame:
@@ -30,7 +30,7 @@ def _merge(partials: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.when(first, F.lit(1))).alias("partial_count"),
         F.sum(F.when(first, F.col("reading_count"))).alias("reading_count"),
         F.sum(F.when(first, F.col("sum_temperature"))).alias("sum_temperature"),
-        exact_median("_h").alias("median_humidity"),
+        F.median("_h").alias("median_humidity"),
     )
     return merged.withColumn(
         "avg_temperature",

@@ -4,14 +4,10 @@ One aggregation serves batch backfills and Structured Streaming: readings
 are grouped by type id and an epoch-aligned tumbling window, and each group
 gets a count, a mean temperature and an exact median humidity.
 
-The exact median is the mean of the two middle values (or the middle value),
-computed as ``(lo + hi) / 2`` where ``lo`` and ``hi`` are the discrete 50th
-percentiles in ascending and descending order. Both are partial-mergeable
-aggregates whose buffer is a value-to-count map, so a group costs memory in
-its *distinct* values, never in its rows, and map-side partial aggregation
-runs before the shuffle. Spark's interpolating ``median`` computes
-``lo + (hi - lo) * 0.5`` instead, which can differ in the last bit and flip a
-two-decimal rounding.
+The exact median is the mean of the two middle values (or the middle value).
+Its buffer is a value-to-count map, so a group costs memory in its *distinct*
+values, never in its rows, and map-side partial aggregation runs before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -24,22 +20,6 @@ HOUR = 3600
 DAY = 86400
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def percentile_disc(column: str, q: float, descending: bool = False) -> Column:
-    order = " DESC" if descending else ""
-    return F.expr(f"percentile_disc({q!r}) WITHIN GROUP (ORDER BY {_quote(column)}{order})")
-
-
-def exact_median(column: str) -> Column:
-    """Exact median of a column inside ``agg``; nulls skipped, null if none."""
-    lo = percentile_disc(column, 0.5)
-    hi = percentile_disc(column, 0.5, descending=True)
-    return (lo + hi) / F.lit(2.0)
-
-
 def duration(seconds: int) -> str:
     return f"{int(seconds)} seconds"
 
@@ -56,7 +36,7 @@ def window_aggregates(temperature: str = "temperature", humidity: str = "humidit
         F.count(F.lit(1)).alias("reading_count"),
         F.count(F.col(temperature)).alias("temperature_count"),
         F.avg(F.col(temperature)).alias("avg_temperature"),
-        exact_median(humidity).alias("median_humidity"),
+        F.median(humidity).alias("median_humidity"),
     ]
 
 

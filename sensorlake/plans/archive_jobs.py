@@ -19,7 +19,7 @@ from sensorlake.functions.timefmt import utc_day
 from sensorlake.operators import apply as window_functions
 from sensorlake.operators.partials import window_value_lists as value_lists
 from sensorlake.operators.sequences import consecutive_pairs, range_bucket
-from sensorlake.operators.windows import HOUR, exact_median
+from sensorlake.operators.windows import HOUR
 from sensorlake.session import output_dir
 from sensorlake.sources import sinks, tables
 from sensorlake.sources.topic import dedupe_entries, parsed_readings
@@ -110,7 +110,7 @@ def daily_summary(archive: DataFrame, entries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reading_count"),
         F.count("temperature").alias("temperature_count"),
         F.avg("temperature").alias("avg_temperature"),
-        exact_median("humidity").alias("median_humidity"),
+        F.median("humidity").alias("median_humidity"),
     )
 
 

@@ -9,7 +9,8 @@ from sensorlake.functions.payload import STRICT
 from sensorlake.functions.timefmt import floor_to
 from sensorlake.operators import lateness, microbatch
 from sensorlake.operators.windows import HOUR
-from sensorlake.sources import tables
+from sensorlake.session import output_dir
+from sensorlake.sources import sinks, tables
 from sensorlake.sources.topic import parsed_readings
 
 
@@ -22,7 +23,9 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_corrections(spark: SparkSession, data_dir: str, delay_seconds: int = 5) -> DataFrame:
     """Windows that lost late readings: emitted result next to the full one."""
     marked = lateness.mark_late(parsed_readings(tables.topic(spark, data_dir), STRICT), delays=(delay_seconds,))
-    return lateness.window_corrections(marked, delay_seconds)
+    path = output_dir(spark, "late_corrections")
+    sinks.write_table(marked.select("id", "window_end", "temperature", "humidity", f"late_{delay_seconds}s"), path)
+    return lateness.window_corrections(spark.read.parquet(path), delay_seconds)
 
 
 # Watermark delays compared by the tuning report, in seconds.

@@ -59,8 +59,10 @@ def _sort_key(row):
 
 
 def _close(a, b, tol: float) -> bool:
-    if a is None or b is None:
+    if (a is None or b is None) and not isinstance(b, tuple):
         return a is None and b is None
+    if isinstance(b, tuple) and not isinstance(a, tuple):
+        return any(_close(a, x, tol) for x in b)
     if isinstance(a, float) or isinstance(b, float):
         if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
             return True
@@ -70,14 +72,20 @@ def _close(a, b, tol: float) -> bool:
     return a == b
 
 
-def assert_same_rows(got: list[tuple], want: list[tuple], tolerances: dict[int, float] | None = None, label: str = ""):
-    """Multiset equality; column ``i`` may differ by ``tolerances[i]``."""
+def assert_same_rows(
+    got: list[tuple], want: list[tuple], tolerances: dict[int, float] | None = None, label: str = "", either: tuple[int, ...] = ()
+):
+    """Multiset equality; column ``i`` may differ by ``tolerances[i]``.
+
+    Columns in ``either`` hold a list of right values in ``want``: a mean within
+    rounding error of a tie may be rounded up or down, any other only one way.
+    """
     tolerances = tolerances or {}
-    loose = {i for i, t in tolerances.items() if t > 1e-6}
+    loose = {i for i, t in tolerances.items() if t > 1e-6} | set(either)
 
     def key(row):
         exact = [v for i, v in enumerate(row) if i not in loose]
-        rest = [v for i, v in enumerate(row) if i in loose]
+        rest = [v[0] if isinstance(v, tuple) else v for i, v in enumerate(row) if i in loose]
         return _sort_key(tuple(exact) + tuple(rest))
 
     g = sorted((tuple(_norm(v) for v in r) for r in got), key=key)

@@ -14,14 +14,16 @@ from sensorlake.streaming import jobs as streaming
 
 FOLDERS = ["sf0.01", "odd"]
 HALF_UP = "floor({x} * 100 + 0.5) / 100"
+# Sums of doubles depend on their order, so a mean this near a tie can be rounded either way.
+NEAR = 1e-9
+MEAN_HALF_UP = f"[{HALF_UP.format(x=f'(m - {NEAR})')}, {HALF_UP.format(x=f'(m + {NEAR})')}]"
 
 
-def _check(df, data_dir, sql, label, tolerances=None):
+def _check(df, data_dir, sql, label, either=()):
     cols, want = ref.rows(data_dir, sql)
     assert list(df.columns) == cols, (df.columns, cols)
     tol = {i: 1e-9 for i in range(len(cols))}
-    tol.update({cols.index(c): t for c, t in (tolerances or {}).items()})
-    assert_same_rows([tuple(r) for r in df.collect()], want, tol, label)
+    assert_same_rows([tuple(r) for r in df.collect()], want, tol, label, tuple(map(cols.index, either)))
 
 
 def _lookup_sql(seconds: int) -> str:
@@ -31,7 +33,7 @@ def _lookup_sql(seconds: int) -> str:
              avg(temperature) AS m, {ref.median('humidity')} AS med
       FROM strict_readings GROUP BY 1, 2)
     SELECT strftime(window_end, '%H:%M') AS "time", d.type_name,
-           {HALF_UP.format(x='m')} AS avg_temperature, {HALF_UP.format(x='med')} AS median_humidity
+           {MEAN_HALF_UP} AS avg_temperature, {HALF_UP.format(x='med')} AS median_humidity
     FROM s JOIN device_types d ON s.id = d.id"""
 
 
@@ -41,7 +43,7 @@ SNAPSHOT_SQL = f"""
              avg(temperature) AS m, {ref.median('humidity')} AS med
       FROM lenient_readings GROUP BY 1, 2)
     SELECT strftime(window_end, '%H:%M') AS window_time, d.type_name,
-           printf('%.2f', coalesce(m, 0.0))::DOUBLE AS avg_temperature,
+           [printf('%.2f', coalesce(m - {NEAR}, 0.0))::DOUBLE, printf('%.2f', coalesce(m + {NEAR}, 0.0))::DOUBLE] AS avg_temperature,
            printf('%.2f', coalesce(med, 0.0))::DOUBLE AS median_humidity
     FROM s LEFT JOIN device_types d ON s.id = d.id"""
 
@@ -64,18 +66,18 @@ def test_quarantine_messages(spark, data_root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_topic_replays(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    _check(replay.lookup_topic_replay(spark, d), d, _lookup_sql(60), "lookup_topic_replay", {"avg_temperature": 0.0100001})
-    _check(replay.hourly_lookup_report(spark, d), d, _lookup_sql(3600), "hourly_lookup_report", {"avg_temperature": 0.0100001})
-    _check(replay.snapshot_topic_replay(spark, d), d, SNAPSHOT_SQL, "snapshot_topic_replay", {"avg_temperature": 0.0100001})
+    _check(replay.lookup_topic_replay(spark, d), d, _lookup_sql(60), "lookup_topic_replay", ["avg_temperature"])
+    _check(replay.hourly_lookup_report(spark, d), d, _lookup_sql(3600), "hourly_lookup_report", ["avg_temperature"])
+    _check(replay.snapshot_topic_replay(spark, d), d, SNAPSHOT_SQL, "snapshot_topic_replay", ["avg_temperature"])
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_streams_emit_closed_windows(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     lookup = _lookup_sql(60) + " WHERE s.window_end <= (SELECT max(event_time) FROM strict_readings) - INTERVAL 5 SECOND"
-    _check(streaming.lookup_stream(spark, d), d, lookup, "lookup_stream", {"avg_temperature": 0.0100001})
+    _check(streaming.lookup_stream(spark, d), d, lookup, "lookup_stream", ["avg_temperature"])
     snapshot = SNAPSHOT_SQL + " WHERE s.window_end <= (SELECT max(event_time) FROM lenient_readings)"
-    _check(streaming.snapshot_stream(spark, d), d, snapshot, "snapshot_stream", {"avg_temperature": 0.0100001})
+    _check(streaming.snapshot_stream(spark, d), d, snapshot, "snapshot_stream", ["avg_temperature"])
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -192,9 +194,9 @@ def test_enrich_as_of_emit(spark, data_root, folder):
         SELECT e.id, e.window_end, d.type_name FROM emitted e JOIN device_types d ON d.id = e.id
           WHERE NOT EXISTS (SELECT 1 FROM last_change l WHERE l.id = e.id AND l.window_end = e.window_end))
       SELECT s.id, s.window_end, strftime(s.window_end, '%H:%M') AS "time", n.type_name,
-             {HALF_UP.format(x='m')} AS avg_temperature, {HALF_UP.format(x='med')} AS median_humidity
+             {MEAN_HALF_UP} AS avg_temperature, {HALF_UP.format(x='med')} AS median_humidity
       FROM s JOIN names n USING (id, window_end)"""
-    _check(dimension_jobs.lookup_enrich_as_of_emit(spark, d), d, sql, "lookup_enrich_as_of_emit", {"avg_temperature": 0.0100001})
+    _check(dimension_jobs.lookup_enrich_as_of_emit(spark, d), d, sql, "lookup_enrich_as_of_emit", ["avg_temperature"])
 
 
 def _strict_in_arrival_order(d):
@@ -235,6 +237,14 @@ def _half_up(x):
     return None if x is None else math.floor(x * 100 + 0.5) / 100
 
 
+def _mean_half_up(values):
+    """Right roundings of the mean of ``values``."""
+    if not values:
+        return [None]
+    mean = sum(values) / len(values)
+    return [_half_up(mean - NEAR), _half_up(mean + NEAR)]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_late_delay_tuning(spark, data_root, folder):
     d = f"{data_root}/{folder}"
@@ -278,11 +288,11 @@ def test_microbatch_replay_and_watermarks(spark, data_root, folder):
         for k in closed:
             vals = open_windows.pop(k)
             emitted.append(
-                (start, k[0], k[1], len(vals), _half_up(sum(v[0] for v in vals) / len(vals)), _half_up(_median([v[1] for v in vals])))
+                (start, k[0], k[1], len(vals), _mean_half_up([v[0] for v in vals]), _half_up(_median([v[1] for v in vals])))
             )
         progress.append((start, rows_in, dropped, before, wm, len(closed)))
     got = [tuple(r) for r in lateness_jobs.microbatch_replay(spark, d).collect()]
-    assert_same_rows(got, emitted, {4: 0.0100001}, label="microbatch_replay")
+    assert_same_rows(got, emitted, label="microbatch_replay", either=(4,))
     got = [tuple(r) for r in lateness_jobs.watermark_progress(spark, d).collect()]
     assert_same_rows(got, progress, label="watermark_progress")
 
@@ -308,15 +318,15 @@ def test_late_corrections(spark, data_root, folder):
                 end,
                 len(late),
                 len(on),
-                _half_up(sum(v[1] for v in on) / len(on)) if on else None,
+                _mean_half_up([v[1] for v in on]),
                 _half_up(_median([v[2] for v in on])),
                 len(vals),
-                _half_up(sum(v[1] for v in vals) / len(vals)),
+                _mean_half_up([v[1] for v in vals]),
                 _half_up(_median([v[2] for v in vals])),
             )
         )
     got = [tuple(r) for r in lateness_jobs.late_corrections(spark, d).collect()]
-    assert_same_rows(got, want, {4: 0.0100001, 7: 0.0100001}, label="late_corrections")
+    assert_same_rows(got, want, label="late_corrections", either=(4, 7))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
