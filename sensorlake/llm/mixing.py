@@ -66,15 +66,16 @@ def mix(
     """How many words of each document the mix takes.
 
     Returns (doc_id, text_hash, size, source_size, target, taken), one row per
-    input row; ``taken`` is a multiple of ``size``, repeats included. Keys
-    depend on doc_id alone, so reruns agree. The document that crosses the
+    input row; ``taken`` is a multiple of ``size``, repeats included. Chance
+    depends on doc_id alone, or on the text where that is null, so reruns agree. The document that crosses the
     budget is taken if that brings the source nearer to its target. Null and
     empty texts have size 0 and take nothing; null sources form one source;
     rows that repeat a doc_id are sampled one by one.
     """
     size = word_count(F.col("text"))
     weight = clean_share(F.col("text"), F.col("size")) if quality is None else quality
-    chance = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 0.5) / float(1 << 53)
+    drawn = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    chance = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(1 << 53)
     sized = (
         docs.withColumn("size", size)
         .withColumn("weight", weight)
@@ -108,7 +109,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     taken = keep(taken.where("_times > 0"), "mixing-taken")
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
     same_doc = Window.partitionBy("doc_id", "text_hash").orderBy("source")
-    chosen = hashed.join(taken, ["doc_id", "text_hash"]).withColumn("_place", F.row_number().over(same_doc))
+    same_text = hashed["doc_id"].eqNullSafe(taken["doc_id"]) & (hashed["text_hash"] == taken["text_hash"])
+    joined = hashed.join(taken, same_text).drop(taken["doc_id"], taken["text_hash"])
+    chosen = joined.withColumn("_place", F.row_number().over(same_doc))
     copies = chosen.where("_place = 1").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return copies.select(*docs.columns)
 

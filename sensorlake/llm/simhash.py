@@ -71,15 +71,16 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) for every document; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *also: str) -> DataFrame:
+    """(doc_id, fp, *also) for every document; a null text counts as empty, ``also`` names columns of longs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_rows(batches):
             fps = pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column(0), fps], names=["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([part.column(0), fps, *part.columns[2:]], names=["doc_id", "fp", *also])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fp long")
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *also)
+    return narrow.mapInArrow(run, ", ".join(f"{c} long" for c in ("doc_id", "fp", *also)))
 
 
 @cache
@@ -200,6 +201,12 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS, dense_key: int = DENSE_
     return near.union(_through_centres(crowded)) if max_bits == 4 else near
 
 
+def _rooted(distinct: DataFrame, max_bits: int, dense_key: int) -> DataFrame:
+    """``distinct`` with the fingerprint that stands for each one's group as ``root``."""
+    roots = components(links(distinct, max_bits, dense_key)).withColumnRenamed("node", "fp")
+    return distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, dense_key: int = DENSE_KEY
 ) -> DataFrame:
@@ -212,20 +219,29 @@ def near_duplicates(
     """
     marked = keep(fingerprints(docs, shingle_words), "simhash-fingerprints")
     distinct = keep(marked.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "simhash-distinct")
-    roots = components(links(distinct, max_bits, dense_key)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = _rooted(distinct, max_bits, dense_key)
     lowest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     named = rooted.join(lowest, "root").select("fp", "component_id")
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The row with the lowest doc_id of every near-duplicate group; of rows that share it, one."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    first = keep(groups.select(F.col("component_id").alias("doc_id")).distinct(), "simhash-first")
-    same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    chosen = docs.join(first, "doc_id", "left_semi").withColumn("_place", F.row_number().over(same_id))
-    return chosen.where("_place = 1").select(*(chosen[c] for c in docs.columns))
+    """One row of every near-duplicate group: the one with the lowest doc_id, then the lowest hash of its text.
+
+    A row without a doc_id stands for its group only if no other row has one.
+    Groups are told apart by their texts alone, so different texts all stay
+    when their doc_id is null or shared.
+    """
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    marked = keep(fingerprints(hashed, shingle_words, "_text_hash"), "simhash-fingerprints")
+    lowest = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_text_hash")).alias("first")
+    distinct = keep(marked.groupBy("fp").agg(lowest), "simhash-distinct")
+    groups = _rooted(distinct, max_bits, DENSE_KEY).groupBy("root").agg(F.min("first").alias("first"))
+    first = keep(groups.select("first.doc_id", "first._text_hash"), "simhash-first")
+    same_row = hashed["doc_id"].eqNullSafe(first["doc_id"]) & (hashed["_text_hash"] == first["_text_hash"])
+    copies = Window.partitionBy("doc_id", "_text_hash").orderBy("_text_hash")
+    chosen = hashed.join(first, same_row, "left_semi").withColumn("_place", F.row_number().over(copies))
+    return chosen.where("_place = 1").select(*docs.columns)
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

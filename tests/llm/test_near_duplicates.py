@@ -58,3 +58,11 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id for r in simhash.one_per_group(docs).collect()) == [3, 4, 5]
     assert simhash.one_per_group(docs).columns == docs.columns
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_stay_when_ids_are_null_or_shared(spark):
+    a, b, c, d, e = (" ".join(f"{letter}{i}" for i in range(200)) for letter in "abcde")
+    rows = [(None, a), (None, a.upper()), (None, b), (6, c), (6, d), (6, d), (None, e), (2, e), (9, e)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in rows], SCHEMA)
+    left = [(r.doc_id, r.text.lower()) for r in simhash.one_per_group(docs).collect()]
+    assert sorted(left, key=lambda r: r[1]) == [(None, a), (None, b), (6, c), (6, d), (2, e)]

@@ -108,6 +108,16 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mixed_documents(docs).count() == int((rows["taken"] / rows["size"].where(rows["size"] > 0)).sum())
 
 
+def test_mix_takes_documents_without_ids_like_others(spark):
+    texts = [f"w{i} " + "w " * 19 for i in range(1200)]
+    docs = table(spark, texts, source=lambda i: f"s{i % 3}").withColumn("doc_id", F.expr("if(doc_id % 2 = 0, doc_id, null)"))
+    rows = mixing.mix(docs).toPandas()
+    mixed = mixing.mixed_documents(docs).toPandas()
+    assert len(mixed) == (rows["taken"] / rows["size"]).sum()
+    small = mixed[mixed.source == "s0"]  # half of this source's documents fit
+    assert 0.4 < small.doc_id.isna().mean() < 0.6
+
+
 def test_quality_counts_and_outliers(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice("ab cd efg hijk lmnop".split()) + str(rng.random())[2:5] for _ in range(rng.randint(60, 300))) for _ in range(300)]
