@@ -28,13 +28,14 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: Components of the statistic vector, each with the spread (one standard
-#: deviation) below which differences between texts mean nothing.
+#: deviation) below which differences between texts mean nothing. The root of
+#: the repeated share sets texts with many repeats apart from those with a few.
 VECTOR = {
     "log_words": 0.5,
     "word_length": 0.25,
     "symbols_per_word": 0.04,
     "dup_lines_per_word": 0.02,
-    "repeat_words_share": 0.12,
+    "root_repeat_share": 0.1,
 }
 #: The bulk of a group that the estimate describes, and the factor that makes
 #: the covariance of that bulk right for normally distributed data.
@@ -174,7 +175,7 @@ def rate_quality(docs: DataFrame) -> DataFrame:
             "word_length": F.col("word_chars") / words,
             "symbols_per_word": F.col("n_symbols") / words,
             "dup_lines_per_word": F.col("n_dup_lines") / words,
-            "repeat_words_share": F.col("n_repeat_words") / words,
+            "root_repeat_share": F.sqrt(F.col("n_repeat_words") / words),
         }
     )
     judged = rows.where("not base_failed")

@@ -131,6 +131,15 @@ def test_quality_counts_and_outliers(spark):
     assert (rows[5].n_words, rows[5].word_chars) == (len(words), sum(map(len, words)))
 
 
+def test_many_repeated_words_alone_reject_a_text(spark):
+    texts = [" ".join(f"w{i:03}{j:03}" for j in range(150 + i % 100)) for i in range(200)]
+    passage = " ".join(f"p{j:06}" for j in range(45))
+    texts.append(" ".join([passage, *(f"q{j:06}" for j in range(110)), passage]))
+    rows = {r.doc_id: r for r in quality.rate_quality(table(spark, texts)).collect()}
+    assert rows[200].n_repeat_words == 90 and not rows[200].base_failed
+    assert [i for i, r in rows.items() if not r.kept] == [200]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     found = toxicity.toxicity_scores(spark, os.path.join(data_root, "sf0.1"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet")).where("toxic is not null")
