@@ -45,6 +45,10 @@ BULK_FACTOR = 1.41
 MAX_DISTANCE = 36.0
 #: Sources with fewer texts are judged together with other small ones.
 MIN_GROUP = 100
+#: The group of texts whose language has too few, and what they are not judged
+#: by: lengths that are odd among all texts may be normal in their language.
+REST = "rest"
+BY_LANGUAGE = ("log_words", "word_length")
 STEPS = 3
 
 
@@ -142,9 +146,9 @@ def rate_quality(docs: DataFrame) -> DataFrame:
     marks texts under 50 words or with over half their words in repeated
     three-word windows; null and empty texts are among them. Others are kept
     unless their squared distance from the bulk of their language and source
-    exceeds the limit. Groups under ``MIN_GROUP`` texts are pooled by language,
-    then altogether; a pool that is still too small keeps its texts, with a
-    null distance. Null languages and sources form groups of their own.
+    exceeds the limit. Groups under ``MIN_GROUP`` texts are pooled by language;
+    where that is still too small, texts are compared with the bulk of all
+    texts, by symbols and repeats only. Null languages and sources form groups of their own.
     Repeated rows each get a result.
     """
     counted = keep(document_counts(docs), "quality-counts")
@@ -160,7 +164,7 @@ def rate_quality(docs: DataFrame) -> DataFrame:
             F.col("source").alias("of_source"),
             F.when(~small, F.to_json(F.struct("lang", "source")))
             .when(F.col("pooled") >= MIN_GROUP, F.to_json(F.struct("lang")))
-            .otherwise("rest")
+            .otherwise(REST)
             .alias("group"),
         ),
         "quality-groups",
@@ -178,9 +182,12 @@ def rate_quality(docs: DataFrame) -> DataFrame:
             "root_repeat_share": F.sqrt(F.col("n_repeat_words") / words),
         }
     )
-    judged = rows.where("not base_failed")
-    enough = judged.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group")
-    estimates = bulk_estimates(judged.join(enough, "group", "left_semi"))
+    judged, no_lengths = rows.where("not base_failed"), {c: F.lit(0.0) for c in BY_LANGUAGE}
+    compared = judged.where(F.col("group") != REST)
+    if not names.where(F.col("group") == REST).isEmpty():
+        compared = compared.union(judged.withColumns({"group": F.lit(REST), **no_lengths}))
+        rows = rows.withColumns({c: F.when(F.col("group") == REST, zero).otherwise(F.col(c)) for c, zero in no_lengths.items()})
+    estimates = bulk_estimates(compared)
     rated = rows.join(estimates, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
     return rated.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance")

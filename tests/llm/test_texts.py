@@ -140,6 +140,15 @@ def test_many_repeated_words_alone_reject_a_text(spark):
     assert [i for i, r in rows.items() if not r.kept] == [200]
 
 
+def test_texts_of_rare_languages_are_judged(spark):
+    texts = [" ".join(f"w{i:03}{j:03}" for j in range(150 + i % 100)) for i in range(200)]
+    texts += [" ".join(f"{'longer' * 3}{i}{j:03}" for j in range(100)) for i in range(5)]
+    texts.append(texts[-1].replace(" ", " # "))
+    docs = table(spark, texts).withColumn("lang", F.expr("if(doc_id < 200, 'en', 'xx')"))
+    few = quality.rate_quality(docs.where("lang = 'xx'")).where("not kept").collect()
+    assert [r.doc_id for r in few] == [r.doc_id for r in quality.rate_quality(docs).where("not kept").collect()] == [205]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     found = toxicity.toxicity_scores(spark, os.path.join(data_root, "sf0.1"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet")).where("toxic is not null")
