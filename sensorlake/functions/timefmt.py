@@ -33,16 +33,6 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_seconds(ts)
 
 
-def epoch_millis(ts: Column) -> Column:
-    """Instant to epoch milliseconds."""
-    return F.unix_millis(ts)
-
-
-def from_epoch_millis(ms: Column) -> Column:
-    """Epoch milliseconds to an instant."""
-    return F.timestamp_millis(ms)
-
-
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

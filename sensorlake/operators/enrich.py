@@ -8,12 +8,6 @@ its size in bytes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-def with_processing_time(df: DataFrame) -> DataFrame:
-    """Stamp rows with the processing time (fixed within a micro-batch), for
-    audits of when a result was produced; joins do not need it."""
-    return df.withColumn("proc_time", F.current_timestamp())
 
 
 def enrich(stats: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
