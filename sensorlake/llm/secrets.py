@@ -8,6 +8,7 @@ like a live credential. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -177,13 +178,16 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string")))
         return F.array_join(each, ",")
 
-    def count(test) -> Column:
-        return F.size(F.filter("spans", test)).cast("long")
+    def count(test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("spans", lambda s: test(s))).cast("long")
+
+    def of_kind(number: int) -> Callable[[Column], Column]:
+        return lambda s: s["kind"] == number
 
     base = F.filter("spans", lambda s: s["kind"] < 3)
     return found.select(
         "doc_id",
-        *(count(lambda s, i=i: s["kind"] == i).alias(f"n_{KINDS[i].name}") for i in range(3)),
+        *(count(of_kind(i)).alias(f"n_{KINDS[i].name}") for i in range(3)),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"),
