@@ -17,11 +17,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
 from itertools import chain
-from typing import NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from sensorlake.llm.bpe import byte_letters, default_vocabulary, read_vocabulary
 from sensorlake.llm.tables import documents, keep, text_rows
@@ -52,96 +50,155 @@ def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
-class Piece(NamedTuple):
-    """A stretch of text that both tokenizers cut on its own, aligned."""
+def _byte_ends(starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where each token ends, from byte spans that may be shared or empty and the tokens' decoded lengths."""
+    exact = (starts < ends) & (ends <= np.append(starts[1:], ends[-1]))
+    last = np.maximum.accumulate(np.where(exact, np.arange(1, len(ends) + 1), 0))
+    decoded = np.append(0, np.cumsum(lengths))
+    return np.append(0, ends)[last] + decoded[1:] - decoded[last]
 
-    totals: tuple[int, int, int, int]
-    groups: str
-    links: dict[tuple[int, int], int]
 
+def _distinct(group: np.ndarray, ids: np.ndarray, n_groups: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids of each group with their counts, and where each group's begin and how many it has."""
+    keys, counts = np.unique(group * size + ids, return_counts=True)
+    held = np.bincount(keys // size, minlength=n_groups)
+    return keys % size, counts, np.cumsum(held) - held, held
 
-def byte_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """Where each token ends, from byte spans that may be shared or empty."""
-    ends, at = [], 0
-    starts = [start for start, _ in spans[1:]] + [len(tokens) and spans[-1][1]]
-    for (start, end), following, token in zip(spans, starts, tokens):
-        at = end if start < end <= following else at + len(token)
-        ends.append(at)
-    return ends
 
+def _spread(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The places ``first``, ``first + 1``, ... of every entry, ``n`` each."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
 
-def align(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> Piece:
-    """Groups between common ends. Links count id pairs, so a long group costs its distinct ids, not all pairs."""
-    groups, links, n_links, i, j = [], Counter(), 0, 0, 0
-    common = set(a_ends).intersection(b_ends)
-    b_cuts = iter([k + 1 for k, end in enumerate(b_ends) if end in common])
-    for k, end in enumerate(a_ends):
-        if end not in common:
-            continue
-        a, b = a_ids[i : k + 1], b_ids[j : (j := next(b_cuts))]
-        i = k + 1
-        groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-        n_links += len(a) * len(b)
-        for x, n in Counter(a).items():
-            for y, m in Counter(b).items():
-                links[x, y] += n * m
-    return Piece((len(a_ids), len(b_ids), len(groups), n_links), ";".join(groups), dict(links))
 
-
-@dataclass
 class Aligner:
-    """The two tokenizers and the pieces they have aligned so far."""
+    """The two tokenizers, and the pieces of text they have aligned so far.
 
-    vocabulary: str
-    model: bytes
-    known: dict[str, Piece | None] = field(default_factory=dict)
+    Pieces are numbered; ``totals`` holds their tokens of either kind, groups,
+    links and distinct id pairs, or -1 first where a tokenizer doesn't keep all bytes. Links are id
+    pairs with counts, so a long group costs its distinct ids, not all pairs.
+    """
 
-    def __post_init__(self) -> None:
+    def __init__(self, vocabulary: str, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(self.vocabulary)
+        self.a = Tokenizer.from_str(vocabulary)
         self.a.no_truncation()
         self.a.no_padding()
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         back = {letter: byte for byte, letter in enumerate(byte_letters())}
-        self.a_bytes = {i: bytes(back[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items() if all(c in back for c in t)}
-        self.b = SentencePieceProcessor(model_proto=self.model)
+        self.a_bytes = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            self.a_bytes[i] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
+        self.b = SentencePieceProcessor(model_proto=model)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
         ]
-
-    def _aligned(self, texts: list[str]) -> Iterator[Piece | None]:
-        """A space and each text, aligned; None where a tokenizer doesn't keep all bytes."""
-        with_space = [" " + t for t in texts]
-        encoded = self.a.encode_batch(with_space, add_special_tokens=False)
-        for text, a, b in zip(with_space, encoded, self.b.encode(texts, return_type="proto", num_threads=1)):
-            whole = text.encode()
-            a_ids, b_spans = a.ids, [(p.id, p.begin, p.end) for p in b.pieces]
-            b_ids = [i for i, _, _ in b_spans]
-            a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-            if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
-                yield None
-                continue
-            a_spans = a.offsets
-            if len(whole) > len(text):
-                place = np.cumsum([0, *(len(c.encode()) for c in text)]).tolist()
-                a_spans = [(place[start], place[end]) for start, end in a_spans]
-            # The second tokenizer doesn't see the space before the text, though its first token has it.
-            b_places = [(start + 1 if k else 0, end + 1) if end > start or not k and end else (0, 0) for k, (_, start, end) in enumerate(b_spans)]
-            yield align(a_ids, byte_ends(a_spans, a_tokens), b_ids, byte_ends(b_places, b_tokens))
-
-    def texts(self, texts: list[str]) -> list[list[Piece] | None]:
-        """The aligned pieces of each text; None for empty texts and those that a tokenizer changes."""
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, t))) for t in (self.a_bytes, self.b_bytes))
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.totals = np.zeros((0, len(TOTALS) + 1), np.int64)
+        self.pairs, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _aligned(self, pieces: list[str], a: Encoding, b: Any) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray] | None:
+        """Totals, groups and links of pieces that were encoded as one text; None if a tokenizer changed it."""
+        text = " " + " ".join(pieces)
+        whole = text.encode()
+        a_list, found = a.ids, b.pieces
+        b_list = [p.id for p in found]
+        if b"".join([self.a_bytes[i] for i in a_list]) != whole or b"".join([self.b_bytes[i] for i in b_list]) != whole:
+            return None
+        a_ids, b_ids = np.array(a_list), np.array(b_list)
+        a_spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids))
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        place = np.append(0, np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF)))
+        a_ends = _byte_ends(place[a_spans[::2]], place[a_spans[1::2]], self.a_lengths[a_ids])
+        # The second tokenizer doesn't see the space before the text, though its first token has it.
+        starts = np.array([-1, *[p.begin for p in found][1:]]) + 1
+        b_ends = _byte_ends(starts, np.array([p.end for p in found]) + 1, self.b_lengths[b_ids])
+
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        n_groups = int(a_last.sum())
+        piece_ends = place[np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1)]
+        piece = np.searchsorted(piece_ends, a_ends[a_last])  # of each group
+        in_a, in_b = np.bincount(a_group, minlength=n_groups), np.bincount(b_group, minlength=n_groups)
+        x, x_counts, x_first, x_held = _distinct(a_group, a_ids, n_groups, len(self.a_bytes))
+        y, y_counts, y_first, y_held = _distinct(b_group, b_ids, n_groups, len(self.b_bytes))
+        left = _spread(x_first, x_held)
+        partners = np.repeat(y_held, x_held)
+        right = _spread(np.repeat(y_first, x_held), partners)
+        left = np.repeat(left, partners)
+        owner = np.repeat(piece, x_held * y_held)
+        n_pairs = len(self.a_bytes) * len(self.b_bytes)
+        keys, of = np.unique(owner * n_pairs + x[left] * len(self.b_bytes) + y[right], return_inverse=True)
+        counts = np.bincount(of, x_counts[left] * y_counts[right], len(keys)).astype(np.int64)
+
+        shown = np.empty(len(a_ids) + len(b_ids), object)
+        shown[np.arange(len(a_ids)) + (np.cumsum(in_b) - in_b)[a_group]] = [f"{i}{'|' if e else ','}" for i, e in zip(a_list, a_last.tolist())]
+        shown[np.arange(len(b_ids)) + np.cumsum(in_a)[b_group]] = [f"{i}{';' if e else ','}" for i, e in zip(b_list, b_last.tolist())]
+        tokens = [np.bincount(piece, w, len(pieces)).astype(np.int64) for w in (in_a, in_b, np.ones(n_groups), in_a * in_b)]
+        cuts = np.append(0, np.cumsum(tokens[0] + tokens[1])).tolist()
+        shown = shown.tolist()
+        groups = ["".join(shown[i:j])[:-1] for i, j in zip(cuts, cuts[1:])]
+        links = np.bincount(keys // n_pairs, minlength=len(pieces))
+        return np.stack([*tokens, links], 1), groups, keys % n_pairs, counts
+
+    def learn(self, pieces: list[str]) -> None:
+        """Align new pieces, put together to long texts where they stay tokens of their own."""
+        plain = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
+        others = [[p] for p in pieces if not p or p[0].isspace() or p[-1].isspace()]
+        texts = [plain[i : i + 2000] for i in range(0, len(plain), 2000)] + others
+        added = [[self.totals], [self.pairs], [self.counts]]
+        while texts:
+            part, texts = texts[:50], texts[50:]
+            joined = [" ".join(t) for t in part]
+            encoded = self.a.encode_batch([" " + t for t in joined], add_special_tokens=False)
+            for t, a, b in zip(part, encoded, self.b.encode(joined, return_type="proto", num_threads=1)):
+                result = self._aligned(t, a, b) if t != [""] else None
+                if result is None and len(t) > 1:  # find the pieces that don't survive
+                    texts += [t[: len(t) // 2], t[len(t) // 2 :]]
+                    continue
+                totals, groups, pairs, counts = result or (np.array([[-1, 0, 0, 0, 0]]), [""], *[np.zeros(0, np.int64)] * 2)
+                self.known.update(zip(t, range(len(self.groups), len(self.groups) + len(t))))
+                self.groups += groups
+                for to, new in zip(added, (totals, pairs, counts)):
+                    to.append(new)
+        self.totals, self.pairs, self.counts = map(np.concatenate, added)
+
+    def block(self, texts: list[str], describe: Callable[[str], str]) -> dict[str, object]:
+        """Totals and groups of each text, the block's distinct id pairs, and which of them each text links how often."""
         cut = [(_CUT.split(t) if _SPACE_IN_RUN.search(t) else t.split(" ")) if t else [] for t in texts]
         wanted = set(chain.from_iterable(cut))
         new = list(wanted - self.known.keys())
-        if len(self.known) + len(new) > MOST_PIECES:
-            self.known, new = {}, list(wanted)
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            self.known.update(zip(part, self._aligned(part)))
-        found = [list(map(self.known.__getitem__, pieces)) for pieces in cut]
-        return [pieces if pieces and None not in pieces else None for pieces in found]
+        if len(self.known) + len(new) > MOST_PIECES and self.known:
+            self.forget()
+            new = list(wanted)
+        self.learn(new)
+        sizes = np.array(list(map(len, cut)))
+        held = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, int(sizes.sum()))
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        whole = sizes > 0
+        whole[owner[self.totals[held, 0] < 0]] = False
+        held, owner = held[whole[owner]], owner[whole[owner]]
+        ends = np.cumsum(sizes * whole).tolist()
+        shown = list(map(self.groups.__getitem__, held.tolist()))
+        n = self.totals[held, 4]
+        places = _spread((np.cumsum(self.totals[:, 4]) - self.totals[:, 4])[held], n)
+        pairs, pair = np.unique(self.pairs[places], return_inverse=True)
+        links, of = np.unique(np.repeat(owner, n) * len(pairs) + pair, return_inverse=True)
+        at, document = links % max(len(pairs), 1), links // max(len(pairs), 1)
+        return {
+            "totals": [np.bincount(owner, self.totals[held, k], len(texts)).astype(np.int64) for k in range(len(TOTALS))],
+            "groups": [describe(";".join(shown[i:j])) if j > i else "" for i, j in zip([0, *ends], ends)],
+            "pairs": pairs,
+            "holders": np.bincount(at, minlength=len(pairs)),
+            "sizes": np.bincount(document, minlength=len(texts)),
+            "at": at,
+            "times": np.bincount(of, self.counts[places], len(links)).astype(np.int64),
+        }
 
 
 _LOADED: dict[str, Aligner] = {}
@@ -155,45 +212,16 @@ def loaded(vocabulary: str, model: bytes) -> Aligner:
     return _LOADED[key]
 
 
-def _block(found: list[list[Piece] | None], n_b: int) -> dict[str, np.ndarray]:
-    """Distinct id pairs of a block, and which of them each document links how often."""
-    distinct = {id(p): p for pieces in found for p in pieces or ()}
-    number = {key: i for i, key in enumerate(distinct)}
-    keys = [[a * n_b + b for a, b in p.links] for p in distinct.values()]
-    counts = np.fromiter(chain.from_iterable(p.links.values() for p in distinct.values()), np.int64)
-    lengths = np.fromiter(map(len, keys), np.int64, len(keys))
-    pairs, pair = np.unique(np.fromiter(chain.from_iterable(keys), np.int64), return_inverse=True)
-    held = np.fromiter((number[id(p)] for pieces in found for p in pieces or ()), np.int64)
-    owner = np.repeat(np.arange(len(found)), [len(pieces or ()) for pieces in found])
-    n = lengths[held]
-    places = np.repeat(np.cumsum(lengths)[held] - n, n) + np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-    links, of = np.unique(np.repeat(owner, n) * len(pairs) + pair[places], return_inverse=True)
-    at = links % max(len(pairs), 1)
-    return {
-        "pairs": pairs,
-        "holders": np.bincount(at, minlength=len(pairs)),
-        "sizes": np.bincount(links // max(len(pairs), 1), minlength=len(found)),
-        "at": at,
-        "times": np.bincount(of, counts[places], len(links)),
-    }
-
-
 def linked_blocks(docs: DataFrame, vocabulary: str, model: bytes, describe: Callable[[str], str]) -> DataFrame:
-    """Blocks of documents with their totals, described groups, and links as ``_block`` gives them."""
+    """Blocks of documents with their totals, described groups, and links as ``Aligner.block`` gives them."""
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = loaded(*shared.value)
         block = TaskContext.get().partitionId() << 33
         for part, texts in text_rows(batches):
-            found = aligner.texts(texts)
-            row = _block(found, len(aligner.b_bytes)) | {
-                "block": block,
-                "doc_ids": part.column(0).to_pylist(),
-                "totals": [[sum(p.totals[k] for p in pieces or ()) for k in range(4)] for pieces in found],
-                "groups": [describe(";".join(p.groups for p in pieces)) if pieces else "" for pieces in found],
-            }
-            yield pa.RecordBatch.from_pylist([row], schema=_ARROW)
+            row = aligner.block(texts, describe) | {"block": block, "doc_ids": part.column(0)}
+            yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in _ARROW], schema=_ARROW)
             block += 1
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, BLOCK_SCHEMA)
@@ -254,7 +282,7 @@ def align_tokens(
                 sizes, at, times, counts, best = (np.zeros(0, np.int64) if c is None else c.to_numpy(zero_copy_only=False) for c in links)
                 owner = np.repeat(np.arange(len(doc_ids)), sizes)
                 sums = [np.bincount(owner, times * rate[at], len(doc_ids)) for rate in (best, counts)] if len(at) else [np.zeros(len(doc_ids))] * 2
-                totals = totals.flatten().to_numpy().reshape(-1, len(TOTALS)).T
+                totals = totals.flatten().to_numpy().reshape(len(TOTALS), -1)
                 numbers = [pa.array(c.astype(np.int64)) for c in (*totals, *sums)]
                 yield pa.RecordBatch.from_arrays([doc_ids, *numbers, groups], names=["doc_id", *TOTALS, "n_best", "count_sum", "groups"])
 
