@@ -56,18 +56,35 @@ def shingle_hashes(text: str, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(np.array(hashes, np.uint64).view(np.int64))
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, n, digest, retained, shingles) for every document; ``digest`` tells different sets apart."""
+def sketches(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(doc_id, text_hash, n, digest, retained) for every document; ``digest`` tells different shingle sets apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_rows(batches):
             sets = [shingle_hashes(t, shingle_words) for t in texts]
             digests = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())
-            columns = [part.column(0), pa.array(map(len, sets), pa.int64()), digests, *(_lists(s) for s in ([s[:RETAINED] for s in sets], sets))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest", "retained", "shingles"])
+            columns = [part.column(0), part.column(2), pa.array(map(len, sets), pa.int64()), digests, _lists([s[:RETAINED] for s in sets])]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "n", "digest", "retained"])
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return narrow.mapInArrow(run, "doc_id long, n long, digest binary, retained array<long>, shingles array<long>")
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    return narrow.mapInArrow(run, "doc_id long, text_hash long, n long, digest binary, retained array<long>")
+
+
+def whole_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(id, n, shingles) for every row of ``wanted`` (id, text_hash): all shingles, taken from the text again.
+
+    Only sets with possible partners are read whole, so nothing of the size of
+    the corpus is kept. Copies of a text are reduced to one in every task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_rows(batches):
+            sets = [shingle_hashes(t, shingle_words) for t in texts]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, sets), pa.int64()), _lists(sets)], names=["id", "n", "shingles"])
+
+    hashed = docs.select(F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
+    texts = hashed.join(wanted, "text_hash").groupBy("id").agg(F.first("text").alias("text"))
+    return texts.mapInArrow(run, "id long, n long, shingles array<long>")
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -125,14 +142,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -
     return whole.where(both * 100 >= either * percent).select("u", "v")
 
 
-def links(sets: DataFrame, shingles: DataFrame, percent: int = SIMILAR_PERCENT, block: int = BLOCK) -> DataFrame:
+def links(
+    sets: DataFrame, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, block: int = BLOCK
+) -> DataFrame:
     """Links (u, v) that connect all similar sets, directly or in steps.
 
-    ``sets`` holds each different set once as (id, n, retained), ``shingles``
-    the whole sets as (id, shingles).
+    ``sets`` holds each different set of ``docs`` once, as (id, text_hash, n, retained).
     """
     lists = keep(overlapping(sets, percent), "minhash-lists")
-    full = keep(sets.select("id", "n").join(lists.select("id").distinct(), "id", "left_semi").join(shingles, "id"), "minhash-full")
+    wanted = keep(sets.select("id", "text_hash").join(lists.select("id").distinct(), "id", "left_semi"), "minhash-wanted")
+    full = keep(whole_sets(docs, wanted, shingle_words), "minhash-full")
     lists = keep(lists.join(keep(_common(full, percent), "minhash-common"), "id"), "minhash-lists")
 
     centre = F.max(F.struct("typical", "id", "n", "common")).alias("c")
@@ -169,14 +188,14 @@ def similar_groups(
     others; where a whole group has none, its component_id is null. Repeated
     rows stay; columns other than doc_id and text are not read.
     """
-    marked = shingle_sets(docs, shingle_words).withColumn("row", F.monotonically_increasing_id())
-    marked = keep(marked, "minhash-sets")
+    marked = sketches(docs, shingle_words).withColumn("row", F.monotonically_increasing_id())
+    marked = keep(marked, "minhash-sketches")
     filled = marked.where("n > 0")
     distinct = filled.groupBy("digest").agg(F.min("row").alias("id"), F.min("doc_id").alias("first_doc"))
     distinct = keep(distinct, "minhash-distinct")
-    whole = filled.withColumnRenamed("row", "id").join(distinct.select("id"), "id", "left_semi")
-    sets = keep(whole.select("id", "n", "retained"), "minhash-retained")
-    roots = components(links(sets, filled.select(F.col("row").alias("id"), "shingles"), percent, block)).withColumnRenamed("node", "id")
+    once = filled.withColumnRenamed("row", "id").join(distinct.select("id"), "id", "left_semi")
+    sets = keep(once.select("id", "text_hash", "n", "retained"), "minhash-retained")
+    roots = components(links(sets, docs, shingle_words, percent, block)).withColumnRenamed("node", "id")
     rooted = keep(distinct.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "minhash-roots")
     lowest = keep(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "minhash-lowest")
     named = keep(rooted.join(lowest, "root").select("digest", "component_id"), "minhash-named")
