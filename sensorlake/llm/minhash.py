@@ -6,11 +6,11 @@ for partners under a document's rarest ones (``overlapping``). Pairs that share
 a hash are estimated on the lowest hashes of their union, and the rest is
 compared on full shingle sets.
 
-Large groups of near copies aren't compared pair by pair. A text most of whose
-shingles are its own has no partner and goes first. Then every text is compared
-with the most typical one under each of its hashes, which joins most of a group,
-and only texts that are still apart are compared with each other, long lists in
-blocks.
+Large groups of near copies aren't compared pair by pair. Texts that share
+retained hashes meet again under their rarest shingles, whose places tell how
+much two texts can have in common. Every text is first compared with the most
+typical one under each of these shingles, which joins most of a group, and only
+texts that are still apart are compared with each other, long lists in blocks.
 """
 
 from __future__ import annotations
@@ -92,35 +92,50 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def overlapping(sets: DataFrame, percent: int) -> DataFrame:
-    """Inverted lists (value, id, n, typical) that every similar pair meets in.
+    """(id) of all sets that may have a similar one, going by inverted lists of the retained values.
 
     Two sets of k retained values with s in common share one of their k - s + 1
     rarest. Values that one set alone retains are its rarest and make no list.
     Small sets are retained whole, and so are all that can be similar to them.
-    ``typical`` is higher the more often a set's values occur elsewhere.
     """
     values = sets.select("id", "n", F.explode("retained").alias("value"))
     shared = keep(values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"), "minhash-shared")
-    held = values.join(shared, "value").groupBy("id", "n")
-    held = held.agg(F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("held"))
+    held = values.join(shared, "value").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("held"))
     whole = F.col("n") * 100 <= RETAINED * percent
     least = F.when(whole, F.ceil(F.col("n") * percent / 100)).otherwise(LEAST_SHARED).cast("int")
-    typical = F.aggregate("held", F.lit(0.0), lambda done, h: done + F.log(h["holders"]))
     rarest = F.slice("held", 1, F.greatest(F.size("held") - least + 1, F.lit(0)))
-    return held.select("id", "n", typical.alias("typical"), F.explode(rarest).alias("rare")).select("rare.value", "id", "n", "typical")
+    listed = keep(held.select("id", F.explode(rarest).alias("rare")).select("id", "rare.value"), "minhash-listed")
+    met = keep(listed.groupBy("value").agg(F.count("*").alias("members")).where("members > 1").select("value"), "minhash-met")
+    return listed.join(met, "value", "left_semi").select("id").distinct()
 
 
-def _common(full: DataFrame, percent: int) -> DataFrame:
-    """(id, common): shingles of each set that others of ``full`` hold too; sets with too few for a partner are left out."""
-    held = full.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = held.agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1").groupBy("id").agg(F.count("*").alias("own"))
-    common = full.select("id", "n").join(own, "id", "left").select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
-    return common.where(F.col("common") * 100 >= F.col("n") * percent).select("id", "common")
+def rarest_shingles(full: DataFrame, percent: int) -> DataFrame:
+    """Lists (value, id, n, at, typical) in which all similar pairs of whole sets meet.
+
+    A set's shingles are ordered by how many sets of ``full`` hold them, and it
+    is listed under as many of the rarest as it may lack in a partner, plus one.
+    ``at`` is the place in that order. ``typical`` is higher the more often a
+    set's shingles occur elsewhere.
+    """
+    held = full.select("id", "n", F.explode("shingles").alias("value"))
+    shared = keep(held.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"), "minhash-holders")
+    ranked = held.join(shared, "value").groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("held"), F.sum(F.log("holders")).alias("total")
+    )
+    own = (F.col("n") - F.size("held")).cast("int")  # shingles of this set alone come first and make no list
+    listed = F.greatest((F.floor(F.col("n") * (100 - percent) / 100) + 1 - own).cast("int"), F.lit(0))
+    typical = (F.col("total") / F.col("n")).alias("typical")
+    rare = ranked.select("id", "n", own.alias("own"), typical, F.posexplode(F.slice("held", 1, listed)).alias("place", "rare"))
+    return rare.select("rare.value", "id", "n", (F.col("own") + F.col("place")).alias("at"), "typical")
 
 
 def _may_be_similar(x: str, y: str, percent: int) -> Column:
-    """Whether the common shingles of two sets can make up the intersection that the similarity needs."""
-    most = F.least(*(F.col(f"{s}.common") for s in (x, y)))
+    """Whether two sets can be similar if the listed shingle is the rarest that they share.
+
+    Rarer ones are then in one set only, and the rest must make up the
+    intersection that the similarity needs. It holds at least once for every similar pair.
+    """
+    most = F.least(*(F.col(f"{s}.n") - F.col(f"{s}.at") for s in (x, y)))
     return most * (100 + percent) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * percent
 
 
@@ -149,12 +164,11 @@ def links(
 
     ``sets`` holds each different set of ``docs`` once, as (id, text_hash, n, retained).
     """
-    lists = keep(overlapping(sets, percent), "minhash-lists")
-    wanted = keep(sets.select("id", "text_hash").join(lists.select("id").distinct(), "id", "left_semi"), "minhash-wanted")
+    wanted = keep(sets.select("id", "text_hash").join(overlapping(sets, percent), "id", "left_semi"), "minhash-wanted")
     full = keep(whole_sets(docs, wanted, shingle_words), "minhash-full")
-    lists = keep(lists.join(keep(_common(full, percent), "minhash-common"), "id"), "minhash-lists")
+    lists = keep(rarest_shingles(full, percent), "minhash-lists")
 
-    centre = F.max(F.struct("typical", "id", "n", "common")).alias("c")
+    centre = F.max(F.struct("typical", "id", "n", "at")).alias("c")
     centres = keep(lists.groupBy("value").agg(centre, F.count("*").alias("members")).where("members > 1").select("value", "c.*"), "minhash-centres")
     x, y = centres.alias("x"), lists.alias("y")
     typical = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.id") != F.col("y.id")) & _may_be_similar("x", "y", percent))
