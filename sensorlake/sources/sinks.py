@@ -42,7 +42,9 @@ def completed_parts(spark: SparkSession, root: str) -> dict[str, str]:
     return parts
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+def write_once(
+    df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None, partition_by: str | None = None
+) -> None:
     """Write ``df`` below ``path`` unless a completed write is already there.
 
     Used where a write may be replayed (a micro-batch after a restart, a
@@ -54,7 +56,8 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str
     if completed(spark, path):
         return
     attempt = posixpath.join(path, f"attempt={uuid.uuid4().hex}")
-    df.write.options(**(options or {})).format(fmt).save(attempt)
+    writer = df.write.options(**(options or {})).format(fmt)
+    (writer.partitionBy(partition_by) if partition_by else writer).save(attempt)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt, COMPLETE)
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
 

@@ -38,7 +38,7 @@ from sensorlake.plans.results import publish
 from sensorlake.profiles import Profile, profile as resolve_profile
 from sensorlake.session import output_dir
 from sensorlake.sources import sinks, tables
-from sensorlake.sources.topic import ENTRY_KEY, decode_entries, rows_where
+from sensorlake.sources.topic import ENTRY_KEY, WINDOW_INPUT, decode_entries, rows_where
 
 DimensionReader = Callable[[], DataFrame]
 
@@ -97,11 +97,11 @@ def kafka_source_options(bootstrap_servers: str, topic: str, group_prefix: str,
 def window_stream(entries: DataFrame, prof: Profile, delay_seconds: int, window_seconds: int) -> DataFrame:
     """Closed-window statistics of a stream of topic entries."""
     decoded = decode_entries(entries, prof.rules, keep=ENTRY_KEY)
-    readings = rows_where(
-        decoded,
-        F.col("reason").isNull(),
-        [*ENTRY_KEY, "id", "event_time", "temperature", "humidity"],
-    )
+    return closed_windows(rows_where(decoded, F.col("reason").isNull(), WINDOW_INPUT), delay_seconds, window_seconds)
+
+
+def closed_windows(readings: DataFrame, delay_seconds: int, window_seconds: int) -> DataFrame:
+    """Closed-window statistics of a stream of typed readings, copies of an entry counting once."""
     windowed = readings.withWatermark("event_time", duration(delay_seconds)).withColumn(
         "w", F.window(F.col("event_time"), duration(window_seconds))
     )
