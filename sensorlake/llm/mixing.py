@@ -107,13 +107,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
     taken = mix(docs).groupBy("doc_id", "text_hash").agg(F.sum(times).alias("_times"))
     taken = keep(taken.where("_times > 0"), "mixing-taken")
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    same_doc = Window.partitionBy("doc_id", "text_hash").orderBy("source")
+    # Packed, so that no column of the documents can clash with those added here.
+    packed = docs.select(F.struct(*docs.columns).alias("_row"))
+    hashed = packed.select("_row", F.col("_row.doc_id").alias("doc_id"), F.xxhash64("_row.text").alias("text_hash"))
+    same_doc = Window.partitionBy("doc_id", "text_hash").orderBy("_row.source")
     same_text = hashed["doc_id"].eqNullSafe(taken["doc_id"]) & (hashed["text_hash"] == taken["text_hash"])
     joined = hashed.join(taken, same_text).drop(taken["doc_id"], taken["text_hash"])
     chosen = joined.withColumn("_place", F.row_number().over(same_doc))
     copies = chosen.where("_place = 1").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return copies.select(*docs.columns)
+    return copies.select("_row.*")
 
 
 def _same_source(left: DataFrame, right: DataFrame, *also: str) -> DataFrame:

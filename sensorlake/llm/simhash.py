@@ -232,16 +232,19 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits:
     Groups are told apart by their texts alone, so different texts all stay
     when their doc_id is null or shared.
     """
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    marked = keep(fingerprints(hashed, shingle_words, "_text_hash"), "simhash-fingerprints")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("_text_hash"))
+    marked = keep(fingerprints(texts, shingle_words, "_text_hash"), "simhash-fingerprints")
     lowest = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_text_hash")).alias("first")
     distinct = keep(marked.groupBy("fp").agg(lowest), "simhash-distinct")
     groups = _rooted(distinct, max_bits, DENSE_KEY).groupBy("root").agg(F.min("first").alias("first"))
     first = keep(groups.select("first.doc_id", "first._text_hash"), "simhash-first")
+    # Packed, so that no column of the documents can clash with those added here.
+    packed = docs.select(F.struct(*docs.columns).alias("_row"))
+    hashed = packed.select("_row", F.col("_row.doc_id").alias("doc_id"), F.xxhash64("_row.text").alias("_text_hash"))
     same_row = hashed["doc_id"].eqNullSafe(first["doc_id"]) & (hashed["_text_hash"] == first["_text_hash"])
     copies = Window.partitionBy("doc_id", "_text_hash").orderBy("_text_hash")
     chosen = hashed.join(first, same_row, "left_semi").withColumn("_place", F.row_number().over(copies))
-    return chosen.where("_place = 1").select(*docs.columns)
+    return chosen.where("_place = 1").select("_row.*")
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

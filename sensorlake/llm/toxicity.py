@@ -106,7 +106,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
             words = pa.array([sorted(distinct_words(t)) for t in texts], pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays([part.column(0), words], names=["toxic", "words"])
 
-    sample = docs.join(chosen, "doc_id").select("toxic", F.col("text").cast("string"))
+    # The sample's size is bounded by constants, so its ids go to the texts, not the texts to them.
+    sample = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("toxic", "text")
     sample = keep(sample.mapInArrow(run, "toxic boolean, words array<binary>"), "toxicity-sample")
     sizes = dict(sample.groupBy("toxic").count().collect())
     n_toxic, n_other = sizes.get(True, 0), sizes.get(False, 0)
