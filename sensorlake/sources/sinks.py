@@ -29,6 +29,11 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def completed(spark: SparkSession, path: str) -> str | None:
     """The folder that holds the completed write of ``path``, if there is one."""
     return next(iter(_glob(spark, posixpath.join(path, "attempt=*", COMPLETE))), None)

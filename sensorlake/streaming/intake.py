@@ -48,39 +48,48 @@ def progress(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(PROGRESS).parquet(*parts.values()) if parts else spark.createDataFrame([], PROGRESS)
 
 
-def _last_before(spark: SparkSession, output: str, batch_id: int) -> tuple:
-    """The progress row that a batch continues from; only its own folder is read."""
+def newest_before(spark: SparkSession, output: str, batch_id: int) -> tuple:
+    """(newest event time, dropped readings) that a batch continues from; only the last progress row is read."""
     found = sinks.completed(spark, posixpath.join(output, "progress", f"batch={batch_id - 1}"))
     row = spark.read.schema(PROGRESS).parquet(found).first() if found else None
     return (row.newest, row.dropped) if row else (None, 0)
 
 
+def store_batch(batch: DataFrame, batch_id: int, output: str, prof: Profile, drop_late: bool = True) -> DataFrame:
+    """Decode and sort the entries of one micro-batch, and note the progress; returns what is stored.
+
+    Without ``drop_late``, readings of closed windows count as readings too.
+    """
+    spark = batch.sparkSession
+    newest, dropped = newest_before(spark, output, batch_id)
+    watermark = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {prof.delay_seconds} SECONDS")
+    decoded = decode_entries(batch, prof.rules, keep_text=True)
+    # Not F.window, which leaves out rows without an event time.
+    window_end = floor_to(F.col("event_time"), prof.window_seconds) + F.expr(f"INTERVAL {prof.window_seconds} SECONDS")
+    rows = decoded.withColumn("window_end", window_end).withColumn("watermark", watermark)
+    late = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)) & F.lit(drop_late)
+    kind = F.when(F.col("reason").isNotNull(), REJECTED).when(late, LATE).otherwise(READING)
+    path = posixpath.join(output, "entries", f"batch={batch_id}")
+    sinks.write_once(rows.withColumn("kind", kind), path, partition_by="kind")
+    written = spark.read.schema(f"{SORTED}, kind string").parquet(sinks.completed(spark, path))
+    sinks.write_once(
+        written.agg(
+            F.lit(batch_id).cast("long").alias("batch"),
+            F.greatest(F.max("event_time"), F.lit(newest).cast("timestamp")).alias("newest"),
+            (F.count_distinct(*(F.when(F.col("kind") == LATE, F.col(k)) for k in ENTRY_KEY)) + dropped).alias("dropped"),
+        ),
+        posixpath.join(output, "progress", f"batch={batch_id}"),
+    )
+    return written
+
+
 def start_intake(
     entries: DataFrame, output: str, checkpoint: str, prof: Profile = LOOKUP, trigger: dict | None = None
 ) -> StreamingQuery:
     """Sort topic entries into open readings, late readings and rejects, micro-batch by micro-batch."""
-    spark = entries.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        newest, dropped = _last_before(spark, output, batch_id)
-        watermark = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {prof.delay_seconds} SECONDS")
-        decoded = decode_entries(batch, prof.rules, keep_text=True)
-        # Not F.window, which leaves out rows without an event time.
-        window_end = floor_to(F.col("event_time"), prof.window_seconds) + F.expr(f"INTERVAL {prof.window_seconds} SECONDS")
-        rows = decoded.withColumn("window_end", window_end).withColumn("watermark", watermark)
-        late = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
-        kind = F.when(F.col("reason").isNotNull(), REJECTED).when(late, LATE).otherwise(READING)
-        path = posixpath.join(output, "entries", f"batch={batch_id}")
-        sinks.write_once(rows.withColumn("kind", kind), path, partition_by="kind")
-        written = spark.read.schema(f"{SORTED}, kind string").parquet(sinks.completed(spark, path))
-        sinks.write_once(
-            written.agg(
-                F.lit(batch_id).cast("long").alias("batch"),
-                F.greatest(F.max("event_time"), F.lit(newest).cast("timestamp")).alias("newest"),
-                (F.count_distinct(*(F.when(F.col("kind") == LATE, F.col(k)) for k in ENTRY_KEY)) + dropped).alias("dropped"),
-            ),
-            posixpath.join(output, "progress", f"batch={batch_id}"),
-        )
+        store_batch(batch, batch_id, output, prof)
 
     return (
         entries.writeStream.option("checkpointLocation", posixpath.join(checkpoint, "intake"))
