@@ -62,9 +62,9 @@ def test_jdbc_options():
 
 
 def test_kafka_shapes(spark):
-    assert jobs.kafka_source_options("b:9092", "iot-raw-events", "analytics") == {
+    assert jobs.kafka_source_options("b:9092", "sensor-readings", "analytics") == {
         "kafka.bootstrap.servers": "b:9092",
-        "subscribe": "iot-raw-events",
+        "subscribe": "sensor-readings",
         "startingOffsets": "latest",
         "groupIdPrefix": "analytics",
     }

@@ -58,7 +58,7 @@ class Script:
         for i, hms, t, h in STEPS[step]:
             payload = {"id": i, "event_time": f"2026-06-06 {hms}", "temperature": t, "humidity": h}
             self.offset += 1
-            rows.append((0, self.offset, dt.datetime(2026, 6, 6, 16, tzinfo=UTC), "iot-raw-events", None, json.dumps(payload).encode()))
+            rows.append((0, self.offset, dt.datetime(2026, 6, 6, 16, tzinfo=UTC), "sensor-readings", None, json.dumps(payload).encode()))
         table = pa.Table.from_pylist([dict(zip(ENTRY_SCHEMA.names, r)) for r in rows], schema=ENTRY_SCHEMA)
         pq.write_table(table, os.path.join(self.topic, f"step{step}.parquet"))
 
