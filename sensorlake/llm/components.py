@@ -11,10 +11,10 @@ from sensorlake.llm.tables import keep
 def _with_lowest(edges: DataFrame) -> DataFrame:
     """Each (node, other) edge with the lowest node of ``node``'s star.
 
-    The minimum is aggregated before the shuffle and joined back, so a node
-    with very many edges is split by the skew join instead of sorted whole.
+    The minimum is aggregated before the shuffle and written before it is joined
+    back: only then can the skew join split a node with very many edges.
     """
-    lowest = edges.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("low"))
+    lowest = keep(edges.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("low")), "components-lowest")
     return edges.join(lowest, "node")
 
 
@@ -37,7 +37,7 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = now.union(now.select(F.col("other"), F.col("node")))
         larger = _with_lowest(both).where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))
-        smaller = _with_lowest(larger.where("node != other").distinct())
+        smaller = _with_lowest(keep(larger.where("node != other").distinct(), "components-larger"))
         now = keep(
             smaller.select(F.explode(F.array("node", "other")).alias("node"), F.col("low").alias("other"))
             .where("node != other")

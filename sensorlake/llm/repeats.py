@@ -276,7 +276,8 @@ def repeated_spans(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, text_hash, spans) of all documents with bytes to remove; spans can overlap."""
     texts = docs.select("doc_id", F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
     runs = keep(texts.mapInArrow(_find_runs, _RUNS), "repeats-runs")
-    often = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Counts are written before they are joined back, so that the skew join can split a common anchor.
+    often = keep(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats-often")
     shared = keep(runs.join(often, "anchor", "left_semi"), "repeats-shared")
     first = F.min(F.struct(*DOC, "start", "end", "inner")).alias("first")
     different = keep(shared.groupBy("anchor", "run").agg(F.count("*").alias("n"), first), "repeats-different")
@@ -286,7 +287,7 @@ def repeated_spans(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     met = inner.groupBy("anchor", "inner").count().where("count > 1").select("anchor", "inner")
     meeting = inner.join(met, ["anchor", "inner"], "left_semi").select("anchor", "run").distinct()
     candidates = keep(different.join(meeting, ["anchor", "run"], "left_semi"), "repeats-candidates")
-    mixed = candidates.groupBy("anchor").agg(F.count("*").alias("runs"))
+    mixed = keep(candidates.groupBy("anchor").agg(F.count("*").alias("runs")), "repeats-mixed")
     parts = F.ceil(F.col("runs") / crowded).cast("int")
     open_runs = candidates.join(mixed, "anchor").withColumn("parts", parts)
     wanted = open_runs.groupBy("first.doc_id", "first.text_hash").agg(

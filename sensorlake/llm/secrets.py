@@ -100,7 +100,9 @@ def judge(found: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     rows without spans are left out.
     """
     single = found.select("row", F.explode("spans").alias("span")).select("row", "span.*")
-    rated = single.join(ownership(found), "hash").withColumn("live", F.col("n_owners") < example_owners)
+    # Written first, so that the skew join can split a value that very many documents hold.
+    owned = keep(ownership(found), "secrets-owned")
+    rated = single.join(owned, "hash").withColumn("live", F.col("n_owners") < example_owners)
     certain = F.array(*(F.lit(k.certain) for k in KINDS))[F.col("kind")]
     span = F.struct("start", "kind", "end", "n_repositories", "n_owners", "live")
     return rated.where(certain | F.col("live")).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))

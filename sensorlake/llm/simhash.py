@@ -219,8 +219,9 @@ def near_duplicates(
     """
     marked = keep(fingerprints(docs, shingle_words), "simhash-fingerprints")
     distinct = keep(marked.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "simhash-distinct")
-    rooted = _rooted(distinct, max_bits, dense_key)
-    lowest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    rooted = keep(_rooted(distinct, max_bits, dense_key), "simhash-rooted")
+    # Written first, so that the skew join can split a group with very many fingerprints.
+    lowest = keep(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "simhash-lowest")
     named = rooted.join(lowest, "root").select("fp", "component_id")
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
 
