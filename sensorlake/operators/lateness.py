@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.rounding import half_up_2
 from sensorlake.functions.timefmt import floor_to
+from sensorlake.operators.exact_sum import exact_mean
 from sensorlake.operators.windows import add_window
 from sensorlake.sources.topic import dedupe_entries
 
@@ -94,10 +95,10 @@ def window_corrections(marked: DataFrame, delay: int = 5, round2=None) -> DataFr
     stats = prepared.groupBy("id", "window_end").agg(
         F.count(F.when(late, F.lit(1))).alias("late_count"),
         F.count(F.when(~late, F.lit(1))).alias("emitted_count"),
-        F.avg("_t_on").alias("_e_avg"),
+        exact_mean(F.col("_t_on")).alias("_e_avg"),
         F.median("_h_on").alias("_e_med"),
         F.count(F.lit(1)).alias("full_count"),
-        F.avg("temperature").alias("_f_avg"),
+        exact_mean(F.col("temperature")).alias("_f_avg"),
         F.median("humidity").alias("_f_med"),
     )
     return stats.select(

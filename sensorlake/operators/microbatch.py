@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.rounding import half_up_2
 from sensorlake.functions.timefmt import floor_to
+from sensorlake.operators.exact_sum import exact_mean
 from sensorlake.operators.windows import add_window
 from sensorlake.sources.topic import dedupe_entries
 
@@ -101,7 +102,7 @@ def replay(readings: DataFrame, batch_seconds: int = 10, delay_seconds: int = 5,
     kept = marked.filter(~F.col("_dropped"))
     stats = kept.groupBy("id", "window_end").agg(
         F.count(F.lit(1)).alias("reading_count"),
-        F.avg("temperature").alias("_avg"),
+        exact_mean(F.col("temperature")).alias("_avg"),
         F.median("humidity").alias("_med"),
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.timefmt import floor_to
+from sensorlake.operators.exact_sum import exact_sum
 from sensorlake.operators.windows import HOUR
 
 
@@ -29,7 +30,7 @@ def _merge(partials: DataFrame, keys: list[str]) -> DataFrame:
     merged = exploded.groupBy(*keys).agg(
         F.count(F.when(first, F.lit(1))).alias("partial_count"),
         F.sum(F.when(first, F.col("reading_count"))).alias("reading_count"),
-        F.sum(F.when(first, F.col("sum_temperature"))).alias("sum_temperature"),
+        exact_sum(F.when(first, F.col("sum_temperature"))).alias("sum_temperature"),
         F.median("_h").alias("median_humidity"),
     )
     return merged.withColumn(

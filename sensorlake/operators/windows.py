@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.exact_sum import exact_mean
+
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
@@ -35,7 +37,7 @@ def window_aggregates(temperature: str = "temperature", humidity: str = "humidit
     return [
         F.count(F.lit(1)).alias("reading_count"),
         F.count(F.col(temperature)).alias("temperature_count"),
-        F.avg(F.col(temperature)).alias("avg_temperature"),
+        exact_mean(F.col(temperature)).alias("avg_temperature"),
         F.median(humidity).alias("median_humidity"),
     ]
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.payload import LENIENT
 from sensorlake.functions.timefmt import utc_day
 from sensorlake.operators import apply as window_functions
+from sensorlake.operators.exact_sum import exact_mean
 from sensorlake.operators.partials import window_value_lists as value_lists
 from sensorlake.operators.sequences import consecutive_pairs, range_bucket
 from sensorlake.operators.windows import HOUR
@@ -109,7 +110,7 @@ def daily_summary(archive: DataFrame, entries: DataFrame) -> DataFrame:
     return readings.groupBy(F.col("id"), utc_day(F.col("event_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.count("temperature").alias("temperature_count"),
-        F.avg("temperature").alias("avg_temperature"),
+        exact_mean(F.col("temperature")).alias("avg_temperature"),
         F.median("humidity").alias("median_humidity"),
     )
 

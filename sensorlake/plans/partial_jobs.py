@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import partials as ops
-from sensorlake.sources import tables
+from sensorlake.operators import compact, partials as ops
+from sensorlake.operators.windows import DAY, HOUR
+from sensorlake.session import output_dir
+from sensorlake.sources import sinks, tables
 
 
 def merge_partials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,18 @@ def rollup_partials_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rollup_partials(tables.partials(spark, data_dir))
 
 
+def rollup_partials_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-day statistics by way of an hourly store of compact partials.
+
+    The store is what stays when the one-minute lists are deleted.
+    """
+    store = output_dir(spark, "compact-partials")
+    sinks.write_table(compact.compact_partials(tables.partials(spark, data_dir), HOUR), store)
+    return compact.compact_statistics(spark.read.parquet(store), DAY).withColumnsRenamed(
+        {"window_start": "day_start", "window_end": "day_end"}
+    )
+
+
 def median_from_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, range and exact median of each stored humidity list."""
     return ops.finalise_partials(tables.partials(spark, data_dir))

@@ -9,6 +9,9 @@ once and keeps a copy.
   The declared key is not enforced, so duplicate ids are passed through.
 * ``parquet_reader``: a Parquet folder, listed again on every call so new
   files are seen.
+
+``only_keys`` narrows what a reader returns to the ids of one batch, so that a
+table too large to read per batch is queried by key.
 """
 
 from __future__ import annotations
@@ -16,11 +19,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake import schemas
 
 DimensionReader = Callable[[], DataFrame]
 
+#: Ids that one query to the dimension may list; some databases refuse more.
+MOST_KEYS = 1000
+
 
 def jdbc_options(
     url: str,
@@ -66,3 +73,19 @@ def parquet_reader(spark: SparkSession, path: str) -> DimensionReader:
         return spark.read.schema(schemas.DEVICE_TYPE).parquet(path)
 
     return read
+
+
+def only_keys(dimension: DataFrame, stats: DataFrame, most: int = MOST_KEYS) -> DataFrame:
+    """The dimension's rows for the ids in ``stats``, filtered where they are stored.
+
+    The ids become a filter that JDBC sources put into their query and Parquet
+    scans use to skip row groups. Beyond ``most`` different ids only their range
+    is filtered, so neither the driver nor the query grows with the batch.
+    ``stats`` is run for this; cache it if it is costly.
+    """
+    ids = stats.where(F.col("id").isNotNull()).select("id").distinct()
+    keys = [row.id for row in ids.limit(most + 1).collect()]
+    if len(keys) <= most:
+        return dimension.where(F.col("id").isin(keys))
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    return dimension.where(F.col("id").between(low, high))

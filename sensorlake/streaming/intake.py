@@ -30,8 +30,9 @@ from sensorlake.plans.results import publish
 from sensorlake.profiles import LOOKUP, Profile
 from sensorlake.session import output_dir
 from sensorlake.sources import sinks, tables
+from sensorlake.sources.dimension import DimensionReader
 from sensorlake.sources.topic import ENTRY_KEY, READING_COLUMNS, decode_entries, dedupe_entries
-from sensorlake.streaming.jobs import DimensionReader, closed_windows, read_results, topic_file_stream
+from sensorlake.streaming.jobs import closed_windows, read_results, topic_file_stream
 
 READING, LATE, REJECTED = "reading", "late", "rejected"
 PROGRESS = "batch long, newest timestamp, dropped long"

@@ -24,7 +24,6 @@ checkpointed, so a restart after a stop neither loses nor repeats output.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +37,9 @@ from sensorlake.plans.results import publish
 from sensorlake.profiles import Profile, profile as resolve_profile
 from sensorlake.session import output_dir
 from sensorlake.sources import sinks, tables
+from sensorlake.sources.dimension import DimensionReader, only_keys
 from sensorlake.sources.topic import ENTRY_KEY, WINDOW_INPUT, decode_entries, rows_where
 
-DimensionReader = Callable[[], DataFrame]
-
 
 @dataclass
 class StreamJob:
@@ -135,12 +133,14 @@ def start(
     window_seconds: int | None = None,
     trigger: dict | None = None,
     kafka_sink: dict[str, str] | None = None,
+    dimension_by_key: bool = False,
 ) -> StreamJob:
     """Start the results and quarantine queries of one profile.
 
     Results go to ``output/results`` as JSON records, one folder per batch;
     with ``kafka_sink`` options (``kafka.bootstrap.servers``, ``topic``) they
-    are published as keyless JSON messages instead.
+    are published as keyless JSON messages instead. With ``dimension_by_key``
+    each batch asks the dimension for its own ids only.
     """
     prof = resolve_profile(profile)
     delay = prof.delay_seconds if delay_seconds is None else delay_seconds
@@ -150,7 +150,17 @@ def start(
     results_path = posixpath.join(output, "results")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = publish(batch, dimension(), prof)
+        if not dimension_by_key:
+            write_records(publish(batch, dimension(), prof), batch_id)
+            return
+        # The ids and the results both read the batch; its windows are computed once.
+        batch.persist()
+        try:
+            write_records(publish(batch, only_keys(dimension(), batch), prof), batch_id)
+        finally:
+            batch.unpersist()
+
+    def write_records(records: DataFrame, batch_id: int) -> None:
         if kafka_sink:
             sinks.write_kafka(sinks.to_kafka_records(records, sinks.json_record(*records.columns)), kafka_sink)
             return

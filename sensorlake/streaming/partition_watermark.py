@@ -39,9 +39,9 @@ from sensorlake.plans.results import records
 from sensorlake.profiles import LOOKUP, Profile
 from sensorlake.session import output_dir
 from sensorlake.sources import sinks, tables
+from sensorlake.sources.dimension import DimensionReader
 from sensorlake.sources.topic import ENTRY_KEY, READING_COLUMNS, decode_entries, dedupe_entries
 from sensorlake.streaming.intake import timed_parts
-from sensorlake.streaming.jobs import DimensionReader
 
 LATE, CLOSED, OPEN = "late", "closed", "open"
 READING = "kafka_partition int, kafka_offset long, broker_ts timestamp, id int, event_time timestamp, temperature double, humidity double"

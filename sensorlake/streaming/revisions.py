@@ -26,8 +26,8 @@ from sensorlake.operators.windows import window_aggregates
 from sensorlake.profiles import LOOKUP, Profile
 from sensorlake.session import output_dir
 from sensorlake.sources import sinks, tables
+from sensorlake.sources.dimension import DimensionReader
 from sensorlake.streaming.intake import PART_SECONDS, READING, newest_before, sorted_entries, store_batch, timed_parts
-from sensorlake.streaming.jobs import DimensionReader
 
 WINDOW = ["id", "window_end"]
 PUBLISHED = (

@@ -102,3 +102,21 @@ def test_write_once_ignores_what_a_crash_left(spark, scratch_dir):
     sinks.write_once(rows, os.path.join(root, "batch=3"))
     parts = sinks.completed_parts(spark, root)
     assert list(parts) == ["batch=3"] and spark.read.parquet(*parts.values()).count() == 2
+
+
+def test_dimension_is_filtered_by_the_keys_of_a_batch(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "dimension")
+    spark.range(100).selectExpr("cast(id AS int) AS id", "concat('type ', id) AS type_name").write.parquet(path)
+    stats = spark.createDataFrame([(3,), (3,), (50,), (None,), (777,)], "id int")
+    read = dimension.parquet_reader(spark, path)
+
+    def scan_filters(df):
+        return next(line for line in df._jdf.queryExecution().toString().splitlines() if "PushedFilters" in line)
+
+    few = dimension.only_keys(read(), stats)
+    assert sorted(r.id for r in few.collect()) == [3, 50]
+    assert "In(id, [" in scan_filters(few)
+    many = dimension.only_keys(read(), stats, most=2)
+    assert sorted(r.id for r in many.collect()) == list(range(3, 100))
+    assert "GreaterThanOrEqual(id,3)" in scan_filters(many)
+    assert dimension.only_keys(read(), stats.limit(0)).count() == 0

@@ -63,9 +63,9 @@ class Script:
         pq.write_table(table, os.path.join(self.topic, f"step{step}.parquet"))
 
 
-def _start(spark, script, out, ckpt, profile):
+def _start(spark, script, out, ckpt, profile, **options):
     entries = jobs.topic_file_stream(spark, script.topic, file_glob="*.parquet")
-    return jobs.start(spark, entries, script.read_dimension, out, ckpt, profile, trigger={"processingTime": "0 seconds"})
+    return jobs.start(spark, entries, script.read_dimension, out, ckpt, profile, trigger={"processingTime": "0 seconds"}, **options)
 
 
 def _results(spark, out, profile):
@@ -74,10 +74,10 @@ def _results(spark, out, profile):
     return {tuple(r) for r in jobs.read_results(spark, out, profile).collect()}
 
 
-def _run(spark, root, profile, restart_after=None):
+def _run(spark, root, profile, restart_after=None, **options):
     script = Script(spark, root)
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
-    job = _start(spark, script, out, ckpt, profile)
+    job = _start(spark, script, out, ckpt, profile, **options)
     seen, new_per_step = set(), []
     try:
         for step in range(len(STEPS)):
@@ -90,7 +90,7 @@ def _run(spark, root, profile, restart_after=None):
             seen = now
             if restart_after == step:
                 job.stop()
-                job = _start(spark, script, out, ckpt, profile)
+                job = _start(spark, script, out, ckpt, profile, **options)
     finally:
         job.stop()
     dropped = sum(
@@ -103,8 +103,9 @@ LOOKUP_STEPS = [set(), set(), set(), {("15:06", "v1", 22.0, 50.0)}, set(), {("15
 SNAPSHOT_STEPS = [set(), {("15:06", "v1", 21.0, 45.0)}, set(), set(), set(), {("15:07", None, 2.0, 2.0)}]
 
 
-def test_lookup_stream_script(spark, scratch_dir):
-    steps, dropped = _run(spark, scratch_dir, "lookup")
+@pytest.mark.parametrize("by_key", [False, True])
+def test_lookup_stream_script(spark, scratch_dir, by_key):
+    steps, dropped = _run(spark, scratch_dir, "lookup", dimension_by_key=by_key)
     assert steps == LOOKUP_STEPS
     assert dropped == 1
 
