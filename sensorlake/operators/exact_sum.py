@@ -15,9 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Width of a limb. A long holds the sum of 2**33 limbs.
-_BASE = 2.0**30
-#: Unit of each limb, largest first.
+#: Unit of each limb, largest first. A limb has 30 bits, so a long holds the sum of 2**33.
 UNITS = (2.0**30, 1.0, 2.0**-30, 2.0**-60)
 #: Values from here on (and infinities and NaN) are added as doubles.
 LARGEST = 2.0**60
@@ -27,7 +25,7 @@ def _limbs(x: Column) -> list[Column]:
     """``x`` in whole multiples of each unit; what is below the last one is cut off."""
     limbs, rest = [], F.when(F.abs(x) < LARGEST, x.cast("double"))
     for unit in UNITS:
-        limb = (rest / F.lit(unit)).cast("long")
+        limb = (rest * F.lit(1 / unit)).cast("long")
         limbs.append(limb)
         rest = rest - limb * F.lit(unit)
     return limbs
@@ -53,14 +51,12 @@ def merged_parts(parts: Column) -> Column:
 def parts_total(parts: Column) -> Column:
     """The sum that ``parts`` stands for, as a double; null if it has no values.
 
-    Limbs are carried upwards until each fits a double, then added with the
-    rounding error of the one step that can cancel digits.
+    The limbs are added with the rounding error of the one step that can cancel
+    digits. Up to 2**23 values, this is the double nearest to the true sum;
+    beyond, limbs no longer fit a double and its last bit may differ, but never
+    with the order of the values.
     """
-    limbs = [parts[f"l{i}"] for i in range(len(UNITS))]
-    for i in range(len(UNITS) - 1, 0, -1):
-        carry = (limbs[i] / F.lit(_BASE)).cast("long")
-        limbs[i - 1], limbs[i] = limbs[i - 1] + carry, limbs[i] - carry * F.lit(int(_BASE))
-    top, one, low, lowest = (limb.cast("double") * F.lit(unit) for limb, unit in zip(limbs, UNITS))
+    top, one, low, lowest = (parts[f"l{i}"].cast("double") * F.lit(unit) for i, unit in enumerate(UNITS))
     high = top + one
     total = high + low
     added = total - high
