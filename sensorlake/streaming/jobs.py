@@ -190,6 +190,26 @@ def start(
     return StreamJob(results, quarantine, output)
 
 
+def windowed_readings(entries: DataFrame, prof: Profile, delay_seconds: int, window_seconds: int) -> DataFrame:
+    """Typed readings of a stream with their window ``w``, copies of an entry left out."""
+    readings = rows_where(
+        decode_entries(entries, prof.rules, keep=ENTRY_KEY),
+        F.col("reason").isNull(),
+        [*ENTRY_KEY, "id", "event_time", "temperature", "humidity"],
+    )
+    # The window carries the watermark; the reading time travels as a plain
+    # copy, since a stateful operator allows a single event-time column.
+    windowed = readings.withWatermark("event_time", duration(delay_seconds)).select(
+        *ENTRY_KEY,
+        "id",
+        F.col("event_time").alias("_time", metadata={}),
+        "temperature",
+        "humidity",
+        F.window(F.col("event_time"), duration(window_seconds)).alias("w"),
+    )
+    return windowed.dropDuplicates([*ENTRY_KEY, "w"]).withColumnRenamed("_time", "event_time")
+
+
 def start_window_function(
     spark: SparkSession,
     entries: DataFrame,
@@ -208,23 +228,7 @@ def start_window_function(
     prof = resolve_profile(profile)
     delay = prof.delay_seconds if delay_seconds is None else delay_seconds
     size = prof.window_seconds if window_seconds is None else window_seconds
-    readings = rows_where(
-        decode_entries(entries, prof.rules, keep=ENTRY_KEY),
-        F.col("reason").isNull(),
-        [*ENTRY_KEY, "id", "event_time", "temperature", "humidity"],
-    )
-    # The window carries the watermark; the reading time travels as a plain
-    # copy, since a stateful operator allows a single event-time column.
-    windowed = readings.withWatermark("event_time", duration(delay)).select(
-        *ENTRY_KEY,
-        "id",
-        F.col("event_time").alias("_time", metadata={}),
-        "temperature",
-        "humidity",
-        F.window(F.col("event_time"), duration(size)).alias("w"),
-    )
-    distinct = windowed.dropDuplicates([*ENTRY_KEY, "w"]).withColumnRenamed("_time", "event_time")
-    collected = collect_windows(distinct, window_column="w")
+    collected = collect_windows(windowed_readings(entries, prof, delay, size), window_column="w")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sinks.write_once(apply_to_collected(batch, fn, schema), posixpath.join(output, f"batch={batch_id}"))
