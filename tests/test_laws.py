@@ -35,7 +35,7 @@ def test_merge_partials_ignores_order(spark, sf001):
     ).orderBy(F.rand(3)).repartition(5)
     a = _rows(partial_ops.merge_partials(parts))
     b = _rows(partial_ops.merge_partials(shuffled))
-    assert_same_rows(a, b, {5: 1e-9, 6: 1e-9}, "merge_partials order")
+    assert sorted(a, key=repr) == sorted(b, key=repr)
 
 
 def test_split_and_merge_equals_direct(spark, sf001):
