@@ -191,7 +191,8 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS, dense_key: int = DENSE_
         dense = keep(keyed.groupBy("key").count().where(F.col("count") > dense_key).select("key"), "simhash-dense-keys")
         crowded = keyed.join(dense, "key", "left_semi").select("fp").distinct()
         keyed = keyed.join(dense, "key", "left_anti")
-    x, y = keyed.alias("x"), keyed.alias("y")
+    # Keys are many times the rows that Spark expects from the size of the fingerprints: never send them to the driver.
+    x, y = keyed.hint("merge").alias("x"), keyed.alias("y")
     near = x.join(
         y,
         (F.col("x.key") == F.col("y.key"))

@@ -66,3 +66,13 @@ def test_different_texts_stay_when_ids_are_null_or_shared(spark):
     docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in rows], SCHEMA)
     left = [(r.doc_id, r.text.lower()) for r in simhash.one_per_group(docs).collect()]
     assert sorted(left, key=lambda r: r[1]) == [(None, a), (None, b), (6, c), (6, d), (2, e)]
+
+
+def test_keys_stay_with_the_executors(spark, capsys):
+    """Each fingerprint has about a hundred keys, so tables that look small enough to broadcast are not."""
+    distinct = simhash.keep(spark.createDataFrame([(1,), (3,), (1 << 40,)], "fp long"), "few-fingerprints")
+    near = simhash.links(distinct, max_bits=3)
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(map(tuple, near.collect())) == [(3, 1), (1 << 40, 1), (1 << 40, 3)]
