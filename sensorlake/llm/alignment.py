@@ -35,6 +35,8 @@ from sensorlake.llm.tables import documents, keep, text_rows
 PIECE_MODEL = "piece_bpe_32k.model"
 #: Aligned pieces that a worker remembers.
 MOST_PIECES = 400_000
+#: Blocks have hundreds of thousands of links, so few go into one file.
+BLOCKS_A_FILE = 4
 #: Both tokenizers start a token at a space between something else and a character that isn't white space.
 _CUT = re.compile(r"(?<=[^ ]) (?=[^\s\x1c-\x1f\x85])")
 _SPACE_IN_RUN = re.compile(r"^ | (?=[\s\x1c-\x1f\x85]|$)")
@@ -266,7 +268,7 @@ def align_tokens(
     with open(model_path, "rb") as file:
         model = file.read()
     n_b = SentencePieceProcessor(model_proto=model).get_piece_size()
-    blocks = keep(linked_blocks(docs, vocabulary, model, describe), "alignment-blocks")
+    blocks = keep(linked_blocks(docs, vocabulary, model, describe), "alignment-blocks", BLOCKS_A_FILE)
     rated = keep(pair_counts(blocks, n_b), "alignment-rated")
     held = blocks.select("block", F.posexplode("pairs").alias("place", "pair"))
     rates = F.array_sort(F.collect_list(F.struct("place", "n_documents", "best")))

@@ -58,3 +58,24 @@ def test_alignment_equals_whole_texts(spark):
         assert got == want, texts[want[0]]
     assert alignment.align_tokens(docs.limit(0), default_vocabulary(), alignment.default_piece_model()).count() == 0
     assert [r.n_a for r in alignment.align_tokens(docs.limit(2), default_vocabulary(), alignment.default_piece_model()).collect()] == [0, 0]
+
+
+def test_files_hold_few_blocks(spark, monkeypatch):
+    """A reader unpacks a file's rows together, so a task's memory must not grow with the blocks that one task writes."""
+    kept = {}
+
+    def keep(df, step, *limit):
+        kept[step] = alignment_keep(df, step, *limit)
+        return kept[step]
+
+    alignment_keep = alignment.keep
+    monkeypatch.setattr(alignment, "keep", keep)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(11)], "doc_id long, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        found = alignment.align_tokens(docs, default_vocabulary(), alignment.default_piece_model())
+        assert found.count() == 11
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = kept["alignment-blocks"].groupBy("_metadata.file_path").count().collect()
+    assert sorted(r["count"] for r in files) == [3, 4, 4]
