@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import schemas
+from sensorlake.functions.payload import ordinary
 from sensorlake.operators.apply import WindowFunction, apply_to_collected, collect_windows
 from sensorlake.operators.windows import duration, window_aggregates
 from sensorlake.plans.results import publish
@@ -174,8 +175,10 @@ def start(
         .trigger(**trig)
         .start()
     )
+    # Most payloads need no second parse to tell that they aren't rejected.
+    doubtful = entries.where(~ordinary(F.col("msg_value")))
     rejected = rows_where(
-        decode_entries(entries, prof.rules, keep_text=True),
+        decode_entries(doubtful, prof.rules, keep_text=True),
         F.col("reason").isNotNull(),
         [*ENTRY_KEY, "reason", "msg_text"],
     ).withColumn("profile", F.lit(prof.rules.name))
