@@ -155,4 +155,4 @@ def partition_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows that the job publishes over the landed topic, with the hour in which each closed."""
     out = output_dir(spark, "partition_watermark_stream")
     output = run_in_parts(spark, tables.topic(spark, data_dir), lambda: tables.device_types(spark, data_dir), out)
-    return stored(spark, output, "windows").drop("batch")
+    return stored(spark, output, "windows").drop("batch", "attempt")
