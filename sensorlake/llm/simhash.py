@@ -205,7 +205,7 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS, dense_key: int = DENSE_
 def _rooted(distinct: DataFrame, max_bits: int, dense_key: int) -> DataFrame:
     """``distinct`` with the fingerprint that stands for each one's group as ``root``."""
     roots = components(links(distinct, max_bits, dense_key)).withColumnRenamed("node", "fp")
-    return distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    return distinct.join(roots.hint("merge"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
 
 
 def near_duplicates(
@@ -223,8 +223,9 @@ def near_duplicates(
     rooted = keep(_rooted(distinct, max_bits, dense_key), "simhash-rooted")
     # Written first, so that the skew join can split a group with very many fingerprints.
     lowest = keep(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "simhash-lowest")
-    named = rooted.join(lowest, "root").select("fp", "component_id")
-    return marked.join(named, "fp").select("doc_id", "fp", "component_id")
+    # Files of repeated fingerprints are small for their rows, so their size is no reason to send them to the driver.
+    named = rooted.join(lowest.hint("merge"), "root").select("fp", "component_id")
+    return marked.join(named.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

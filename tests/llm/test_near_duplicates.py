@@ -76,3 +76,13 @@ def test_keys_stay_with_the_executors(spark, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert sorted(map(tuple, near.collect())) == [(3, 1), (1 << 40, 1), (1 << 40, 3)]
+
+
+def test_documents_stay_with_the_executors(spark, capsys):
+    """Rows of repeated fingerprints take little room in files, however many there are."""
+    docs = spark.createDataFrame([(i, "the same few words in each text") for i in range(1, 9)], "doc_id long, text string")
+    groups = simhash.near_duplicates(docs)
+    groups.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {r.component_id for r in groups.collect()} == {1}
