@@ -1,11 +1,11 @@
 """Which tokens of two tokenizers stand for the same text.
 
 Both tokenizers cut a text into tokens. Where a token of each ends at the same
-byte, the text falls into groups, and the tokens of a group are linked. Ends are
-taken from the spans that the tokenizers report; where a span can't tell them,
-because tokens share a character or stand for single bytes, they follow from the
-tokens' decoded bytes. The first tokenizer is byte-level BPE in the format of the
-``tokenizers`` library, the second a ``sentencepiece`` model.
+byte, the text falls into groups, and the tokens of a group are linked. The
+tokens' decoded bytes must give the text again, so their lengths tell where each
+token ends, also where tokens share a character. The first tokenizer is
+byte-level BPE in the format of the ``tokenizers`` library, the second a
+``sentencepiece`` model.
 
 How many documents link a pair of ids shows which id of the other vocabulary an
 id corresponds to. Documents are handled in blocks of a few megabytes: only a
@@ -19,7 +19,6 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from itertools import chain
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from sensorlake.llm.bpe import byte_letters, default_vocabulary, read_vocabulary
 from sensorlake.llm.tables import documents, keep, text_rows
@@ -52,14 +51,6 @@ def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
-def _byte_ends(starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Where each token ends, from byte spans that may be shared or empty and the tokens' decoded lengths."""
-    exact = (starts < ends) & (ends <= np.append(starts[1:], ends[-1]))
-    last = np.maximum.accumulate(np.where(exact, np.arange(1, len(ends) + 1), 0))
-    decoded = np.append(0, np.cumsum(lengths))
-    return np.append(0, ends)[last] + decoded[1:] - decoded[last]
-
-
 def _distinct(group: np.ndarray, ids: np.ndarray, n_groups: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct ids of each group with their counts, and where each group's begin and how many it has."""
     keys, counts = np.unique(group * size + ids, return_counts=True)
@@ -104,27 +95,18 @@ class Aligner:
         self.totals = np.zeros((0, len(TOTALS) + 1), np.int64)
         self.pairs, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _aligned(self, pieces: list[str], a: Encoding, b: Any) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray] | None:
+    def _aligned(self, pieces: list[str], a_list: list[int], b_list: list[int]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray] | None:
         """Totals, groups and links of pieces that were encoded as one text; None if a tokenizer changed it."""
-        text = " " + " ".join(pieces)
-        whole = text.encode()
-        a_list, found = a.ids, b.pieces
-        b_list = [p.id for p in found]
+        encoded = [p.encode() for p in pieces]
+        whole = b" " + b" ".join(encoded)
         if b"".join([self.a_bytes[i] for i in a_list]) != whole or b"".join([self.b_bytes[i] for i in b_list]) != whole:
             return None
         a_ids, b_ids = np.array(a_list), np.array(b_list)
-        a_spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids))
-        letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        place = np.append(0, np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF)))
-        a_ends = _byte_ends(place[a_spans[::2]], place[a_spans[1::2]], self.a_lengths[a_ids])
-        # The second tokenizer doesn't see the space before the text, though its first token has it.
-        starts = np.array([-1, *[p.begin for p in found][1:]]) + 1
-        b_ends = _byte_ends(starts, np.array([p.end for p in found]) + 1, self.b_lengths[b_ids])
-
+        a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
         a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
         a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
         n_groups = int(a_last.sum())
-        piece_ends = place[np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1)]
+        piece_ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(pieces)) + 1)
         piece = np.searchsorted(piece_ends, a_ends[a_last])  # of each group
         in_a, in_b = np.bincount(a_group, minlength=n_groups), np.bincount(b_group, minlength=n_groups)
         x, x_counts, x_first, x_held = _distinct(a_group, a_ids, n_groups, len(self.a_bytes))
@@ -157,9 +139,9 @@ class Aligner:
         while texts:
             part, texts = texts[:50], texts[50:]
             joined = [" ".join(t) for t in part]
-            encoded = self.a.encode_batch([" " + t for t in joined], add_special_tokens=False)
-            for t, a, b in zip(part, encoded, self.b.encode(joined, return_type="proto", num_threads=1)):
-                result = self._aligned(t, a, b) if t != [""] else None
+            encoded = self.a.encode_batch_fast([" " + t for t in joined], add_special_tokens=False)
+            for t, a, b in zip(part, encoded, self.b.encode(joined, num_threads=1)):
+                result = self._aligned(t, a.ids, b) if t != [""] else None
                 if result is None and len(t) > 1:  # find the pieces that don't survive
                     texts += [t[: len(t) // 2], t[len(t) // 2 :]]
                     continue
@@ -174,7 +156,7 @@ class Aligner:
         """Totals and groups of each text, the block's distinct id pairs, and which of them each text links how often."""
         cut = [(_CUT.split(t) if _SPACE_IN_RUN.search(t) else t.split(" ")) if t else [] for t in texts]
         wanted = set(chain.from_iterable(cut))
-        new = list(wanted - self.known.keys())
+        new = [p for p in wanted if p not in self.known]
         if len(self.known) + len(new) > MOST_PIECES and self.known:
             self.forget()
             new = list(wanted)

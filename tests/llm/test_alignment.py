@@ -8,7 +8,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from sensorlake.llm import alignment
-from sensorlake.llm.bpe import byte_letters, default_vocabulary
+from sensorlake.llm.bpe import byte_letters, default_vocabulary, read_vocabulary
 
 
 def tokens(text: str, a: Tokenizer, b: sentencepiece.SentencePieceProcessor) -> list[list[tuple[int, bytes]]]:
@@ -79,3 +79,21 @@ def test_files_hold_few_blocks(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     files = kept["alignment-blocks"].groupBy("_metadata.file_path").count().collect()
     assert sorted(r["count"] for r in files) == [3, 4, 4]
+
+
+def test_token_ids_alone_tell_where_tokens_end():
+    """Asking the second tokenizer for spans costs more than encoding, so only ids are read."""
+    with open(alignment.default_piece_model(), "rb") as file:
+        aligner = alignment.Aligner(read_vocabulary(default_vocabulary()), file.read())
+    tokenizer = aligner.b
+
+    class OnlyIds:
+        def encode(self, texts: list[str], num_threads: int) -> list[list[int]]:
+            return tokenizer.encode(texts, num_threads=num_threads)
+
+    aligner.b = OnlyIds()
+    text = "漢字 and more, the end"
+    _, n_a, n_b, n_groups, n_links, *_, listed = every_link([text])[0]
+    found = aligner.block([text], str)
+    assert [int(t[0]) for t in found["totals"]] == [n_a, n_b, n_groups, n_links]
+    assert found["groups"] == [listed]
