@@ -38,9 +38,11 @@ from tokenizers import Tokenizer
 
 from sensorlake.llm.bpe import default_vocabulary, read_vocabulary
 from sensorlake.llm.tables import documents, text_rows
-from sensorlake.llm.words import PieceIds
+from sensorlake.llm.words import LineEncoder, PieceIds
 from sensorlake.session import output_dir
 
+#: Encoded pieces that a worker remembers, about 250 MB. Half as many are soon full, and then common words are encoded again.
+MOST_PIECES = 1_200_000
 BLOCK_BYTES = 1 << 20
 DICTIONARY_BYTES = 64 << 10
 #: The dictionary is trained on about this many documents, and on this many bytes of each.
@@ -66,15 +68,13 @@ def _encoder(vocabulary: str, end_id: int) -> tuple[str, Callable[[list[str]], l
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         end = np.array([end_id], kind).tobytes()
 
-        def direct(texts: list[str]) -> list[bytes]:
-            return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-        known = PieceIds(direct)
+        lines = LineEncoder(tokenizer, kind)
+        known = PieceIds(lines.ids, MOST_PIECES)
 
         def encode(texts: list[str]) -> list[bytes]:
             # A special token may contain or join spaces, so such texts are encoded whole.
             odd = [any(s in t for s in special) for t in texts]
-            whole = iter(direct([t for t, o in zip(texts, odd) if o]))
+            whole = iter(lines.whole([t for t, o in zip(texts, odd) if o]))
             rest = iter(known.ids([t for t, o in zip(texts, odd) if not o]))
             return [next(whole if o else rest) + end for o in odd]
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorlake.llm import bpe, mixing, quality, repeats, secrets, token_store, toxicity
+from sensorlake.llm import bpe, mixing, quality, repeats, secrets, token_store, toxicity, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids string, spans string"
 
@@ -57,6 +57,25 @@ def test_token_store_gives_back_ids_in_order(spark, tokenizer, scratch_dir):
     assert sorted(map(tuple, read.collect())) == expected
 
 
+def test_words_share_calls_and_used_ones_are_not_encoded_again(tokenizer):
+    calls = []
+
+    class Counted:
+        get_vocab_size, id_to_token = tokenizer.get_vocab_size, tokenizer.id_to_token
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = words.PieceIds(words.LineEncoder(Counted(), "<u4", words=50).ids, most=150)
+    for start in (0, 90):  # the second text doesn't fit into the memory with the first
+        text = " ".join(f"word{i},\nnext" for i in range(start, start + 100)) + "  two é "
+        calls.clear()
+        assert encoder.ids([text]) == [ids_of(tokenizer, text).tobytes()]
+        assert len(calls) < 10
+        assert start == 0 or not any("word95," in c for c in calls)
+
+
 @pytest.mark.parametrize("crowded", [5000, 2])
 def test_repeats_equal_counting_every_window(spark, crowded):
     rng = random.Random(2)
