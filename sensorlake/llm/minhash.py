@@ -2,15 +2,14 @@
 
 Each document keeps the lowest hashes of its shingles, all from one hash
 function. Similar documents keep many hashes in common, so it is enough to look
-for partners under a document's rarest ones (``overlapping``). Pairs that share
-a hash are estimated on the lowest hashes of their union, and the rest is
-compared on full shingle sets.
+for partners under a document's rarest ones (``overlapping``). Texts that meet
+there are compared on full shingle sets.
 
 Large groups of near copies aren't compared pair by pair. A text most of whose
 shingles are its own has no partner and goes first. Then every text is compared
-with the most typical one under each of its hashes, which joins most of a group,
-and only texts that are still apart are compared with each other, long lists in
-blocks.
+with the most typical one under each of its hashes, which joins most of a group.
+Texts that are still apart are compared only if they differ from a typical one
+in the same rare shingles.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import components
@@ -30,11 +29,10 @@ from sensorlake.llm.tables import documents, keep, text_rows
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
 #: Hashes kept of each document. Two documents with a similarity of 0.8 share
-#: fewer than ``LEAST_SHARED`` of them, or estimate below that share, once in
-#: about a billion cases.
+#: fewer than ``LEAST_SHARED`` of them once in about a billion cases.
 RETAINED = 64
 LEAST_SHARED = 28
-#: Members of a list that one task compares with the others at a time.
+#: Sets with one difference in common that a task compares with the others at a time.
 BLOCK = 1000
 
 
@@ -118,30 +116,6 @@ def _common(full: DataFrame, percent: int) -> DataFrame:
     return common.where(F.col("common") * 100 >= F.col("n") * percent).select("id", "common")
 
 
-def _may_be_similar(x: str, y: str, percent: int) -> Column:
-    """Whether the common shingles of two sets can make up the intersection that the similarity needs."""
-    most = F.least(*(F.col(f"{s}.common") for s in (x, y)))
-    return most * (100 + percent) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * percent
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) whose shingle sets are similar: estimated first, then compared whole."""
-
-    def with_sets(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for end in ("u", "v"):
-            rows = rows.join(table.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
-        return rows
-
-    sketched = with_sets(pairs, sets, "retained")
-    union = F.slice(F.array_sort(F.array_union("retained_u", "retained_v")), 1, RETAINED)
-    in_both = F.size(F.array_intersect(union, F.array_intersect("retained_u", "retained_v")))
-    near = keep(sketched.where(in_both * RETAINED >= F.size(union) * LEAST_SHARED).select("u", "v"), "minhash-estimated")
-    whole = with_sets(near, full, "shingles")
-    both = F.size(F.array_intersect("shingles_u", "shingles_v"))
-    either = F.size("shingles_u") + F.size("shingles_v") - both
-    return whole.where(both * 100 >= either * percent).select("u", "v")
-
-
 def links(
     sets: DataFrame, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, block: int = BLOCK
 ) -> DataFrame:
@@ -154,26 +128,57 @@ def links(
     full = keep(whole_sets(docs, wanted, shingle_words), "minhash-full")
     lists = keep(lists.join(keep(_common(full, percent), "minhash-common"), "id"), "minhash-lists")
 
-    centre = F.max(F.struct("typical", "id", "n", "common")).alias("c")
-    centres = keep(lists.groupBy("value").agg(centre, F.count("*").alias("members")).where("members > 1").select("value", "c.*"), "minhash-centres")
-    x, y = centres.alias("x"), lists.alias("y")
-    typical = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.id") != F.col("y.id")) & _may_be_similar("x", "y", percent))
-    first = keep(_similar(keep(_pairs(typical), "minhash-typical"), sets, full, percent), "minhash-links")
-
-    rooted = lists.join(components(first).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rooted = keep(rooted, "minhash-rooted")
-    apart = rooted.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"))
-    apart = keep(apart.where("low < high").select("value", F.ceil(F.col("members") / block).cast("int").alias("blocks")), "minhash-apart")
-    members = rooted.join(apart, "value")
-    x = members.withColumn("at", F.pmod(F.xxhash64("id"), "blocks").cast("int")).alias("x")
-    y = members.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("y")
-    same_list = (F.col("x.value") == F.col("y.value")) & (F.col("x.at") == F.col("y.at"))
-    others = x.join(y, same_list & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & _may_be_similar("x", "y", percent))
-    return first.union(_similar(keep(_pairs(others), "minhash-others"), sets, full, percent))
-
-
-def _pairs(joined: DataFrame) -> DataFrame:
-    return joined.select(F.least("x.id", "y.id").alias("u"), F.greatest("x.id", "y.id").alias("v")).distinct()
+    centre = F.max(F.struct("typical", "id", "n")).alias("c")
+    centres = lists.groupBy("value").agg(centre, F.count("*").alias("members")).where("members > 1")
+    centres = keep(centres.select("value", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")), "minhash-centres")
+    around = keep(lists.select("value", "id", "n").join(centres, "value").drop("value").distinct(), "minhash-around")
+    whole = around.join(full.select("id", "shingles"), "id").join(full.select(F.col("id").alias("centre"), F.col("shingles").alias("typical")), "centre")
+    differences = F.concat(F.array_except("shingles", "typical"), F.array_except("typical", "shingles"))
+    whole = whole.select("centre", "centre_n", "id", "n", differences.alias("differences")).withColumn("size", F.size("differences"))
+    far = F.col("size") * (100 + percent) > (F.col("n") + F.col("centre_n")) * (100 - percent)
+    whole = keep(whole.withColumn("far", far), "minhash-differences")
+    first = keep(whole.where("not far and id != centre").select(F.col("centre").alias("u"), F.col("id").alias("v")), "minhash-links")
+
+    roots = components(first).withColumnRenamed("node", "id")
+    rooted = whole.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return first.union(_links_apart(keep(rooted, "minhash-rooted"), percent, block))
+
+
+def _links_apart(rooted: DataFrame, percent: int, block: int) -> DataFrame:
+    """Similar pairs (u, v) with different roots, found by how both differ from one centre.
+
+    ``rooted`` holds (centre, centre_n, id, n, differences, size, far, root). Two
+    sets that differ from the centre in a and b shingles, c of them the same,
+    differ from each other in a + b - 2c. Similar sets differ in few, so c must be
+    large unless both are similar to the centre, and then they have one root
+    already. Such a pair meets under one of the rarest differences of both. What
+    all copies of a text have in common is no difference and brings no pairs together.
+    """
+    like, unlike = 100 + percent, 100 - percent  # similar: like * differences <= unlike * (n + n)
+    apart = rooted.groupBy("centre").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = rooted.join(keep(apart.select("centre"), "minhash-apart"), "centre")
+    each = apart.select("centre", "centre_n", "id", "n", "root", "size", "far", F.explode("differences").alias("shingle"))
+    often = keep(each.groupBy("centre", "shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "minhash-differing")
+    held = each.join(often, ["centre", "shingle"]).groupBy("centre", "centre_n", "id", "n", "root", "size", "far")
+    held = held.agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("held"))
+    # Differences of one set alone are its rarest. ``left`` counts the others from each one on.
+    held = held.select("*", F.posexplode("held").alias("at", "h")).withColumn("left", F.size("held") - F.col("at"))
+    held = held.withColumn("blocks", F.ceil(F.col("h.holders") / block).cast("int")).withColumn("shingle", F.col("h.shingle")).drop("held", "h", "at")
+    # One set of a pair is far from the centre. These are the fewest common differences that either can have with the other.
+    x = held.where(F.col("far") & (F.col("left") * 2 * like >= F.col("size") * like - (F.col("n") + F.col("centre_n")) * unlike))
+    y = held.where(F.col("left") * 2 * like > F.col("size") * like + (F.col("centre_n") - F.col("n")) * unlike)
+    x = x.withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    y = y.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    x, y = keep(x, "minhash-far").alias("x"), keep(y, "minhash-any").alias("y")
+    together = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("centre", "shingle", "part")]
+    once = (F.col("x.root") != F.col("y.root")) & (~F.col("y.far") | (F.col("x.id") < F.col("y.id")))
+    size, most = F.col("x.size") + F.col("y.size"), (F.col("x.n") + F.col("y.n")) * unlike
+    met = x.join(y, [*together, once, F.least("x.left", "y.left") * 2 * like >= size * like - most])
+    pairs = keep(met.select("x.centre", F.col("x.id").alias("u"), F.col("y.id").alias("v"), size.alias("size"), most.alias("most")).distinct(), "minhash-others")
+    for end in ("u", "v"):
+        pairs = pairs.join(rooted.select("centre", F.col("id").alias(end), F.col("differences").alias(f"of_{end}")), ["centre", end])
+    differ = F.col("size") - 2 * F.size(F.array_intersect("of_u", "of_v"))
+    return pairs.where(differ * like <= F.col("most")).select("u", "v")
 
 
 def similar_groups(

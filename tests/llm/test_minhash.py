@@ -61,3 +61,28 @@ def test_odd_rows(spark):
     found = sorted(map(tuple, minhash.similar_groups(docs).collect()), key=repr)
     assert found == sorted([(None, 97, 7, False), (7, 97, 7, True), (7, 97, 7, True), (None, 1, None, True), (3, 0, 3, True), (3, 0, 3, True)], key=repr)
     assert minhash.similar_groups(docs.limit(0)).count() == 0
+
+
+def test_copies_far_from_their_source_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(600):  # made-up copies, each with some of the same 150 possible edits
+        words = base[:]
+        for i in rng.sample(range(150), rng.randint(2, 9)):
+            words[i] = f"other{i}"
+        texts.append(" ".join(words))
+    compared = []
+    keep = minhash.keep
+
+    def counted(df, step):
+        kept = keep(df, step)
+        if step == "minhash-others":
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(minhash, "keep", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = minhash.similar_groups(docs).collect()
+    assert sorted(map(tuple, found)) == every_group(texts)
+    assert 0 < sum(compared) < len(texts) ** 2 / 10  # all pairs are five times as many
